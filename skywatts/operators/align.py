@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from skywatts.functions.timegrid import bucket_label, is_on_grid
 from skywatts.operators.grid import LABEL, moon_grid, sun_grid
+from skywatts.session import materialize
 
 KEYS = ["site_id", LABEL]
 
@@ -100,7 +101,9 @@ def numbered_backlog(missing: DataFrame, limit: int | None = None) -> DataFrame:
     are counted per label, the running total over labels gives each label's
     offset (one row per distinct label, bounded by the time span rather than
     by the number of sites), and sites are numbered within their label.
+    The list is materialized once, as both steps read it.
     """
+    missing = materialize(missing)
     per_label = missing.groupBy(LABEL).agg(F.count(F.lit(1)).alias("_n"))
     offsets = per_label.select(
         LABEL,

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skywatts.functions import telemetry as tj
+from skywatts.session import spread_small_input
 
 READING_COLUMNS = ["production_time", "production_watts", "consumption_time", "consumption_watts"]
 
@@ -20,17 +21,23 @@ def parse_telemetry(raw: DataFrame) -> DataFrame:
 
     Repeated rows each give a row; nothing is deduplicated.  The reading
     fields are NULL for malformed documents.
+
+    Each document is parsed exactly once.  The fields are produced by a
+    generator (``inline`` of a one-element array): the optimizer pushes
+    filters through projections by copying the projected expression into
+    the filter, which would parse a document once per predicate, but it
+    never pushes a filter on generated columns below the generator.
     """
-    with_doc = raw.withColumn("_doc", tj.parse_document("blob"))
+    with_doc = spread_small_input(raw).withColumn("_doc", tj.parse_document("blob"))
     doc = F.col("_doc")
-    return with_doc.select(
-        *[c for c in raw.columns],
+    fields = F.struct(
         tj.is_object_document("blob", doc).alias("well_formed"),
         tj.epoch_field(doc, tj.PRODUCTION_TIME_PATH).alias("production_time"),
         tj.number_field(doc, tj.PRODUCTION_WATTS_PATH).alias("production_watts"),
         tj.epoch_field(doc, tj.CONSUMPTION_TIME_PATH).alias("consumption_time"),
         tj.number_field(doc, tj.CONSUMPTION_WATTS_PATH).alias("consumption_watts"),
     )
+    return with_doc.select(*[c for c in raw.columns], F.inline(F.array(fields)))
 
 
 def telemetry_readings(raw: DataFrame) -> DataFrame:
@@ -41,8 +48,7 @@ def telemetry_readings(raw: DataFrame) -> DataFrame:
 
 def malformed_blobs(raw: DataFrame) -> DataFrame:
     """The quarantine: raw rows whose text is not one well-formed JSON object, unchanged."""
-    doc = tj.parse_document("blob")
-    return raw.where(~tj.is_object_document("blob", doc)).select("site_id", "received_at", "blob")
+    return parse_telemetry(raw).where(~F.col("well_formed")).select("site_id", "received_at", "blob")
 
 
 def production(raw: DataFrame) -> DataFrame:

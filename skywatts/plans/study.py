@@ -4,8 +4,8 @@ All reports start from the astronomy rows: grid buckets joined to the Sun
 and Moon rows stored at exactly their label (repeats multiply), over the
 whole time range.  Midnight rows are those whose label falls in hour 23 or 0
 on the site's own wall clock.  The grid is computed from raw telemetry in
-the same plan, so the whole report is one Spark job that reads each table
-once.
+the same plan and the astronomy rows are materialized once, so each raw
+document is parsed once per report.
 """
 
 from __future__ import annotations
@@ -34,9 +34,14 @@ DESCRIBED_COLUMNS = [
 
 
 def astronomy_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Grid buckets with the Sun and Moon rows stored at exactly their label."""
+    """Grid buckets with the Sun and Moon rows stored at exactly their label.
+
+    The rows are materialized once: most reports read them more than once
+    (a per-site threshold or range joined back to the rows), and the raw
+    documents behind them should be parsed only once.
+    """
     grid = production_grid_from_raw(tables.raw_blobs(spark, folder))
-    return astronomy(grid, tables.sun_positions(spark, folder), tables.moon_positions(spark, folder))
+    return materialize(astronomy(grid, tables.sun_positions(spark, folder), tables.moon_positions(spark, folder)))
 
 
 def midnights(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,14 +72,37 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     p.getFileSystem(conf).delete(p, True)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a DataFrame once into the checkpoint folder and cut its lineage.
-
-    Used where later steps would otherwise recompute an expensive plan, or
-    where a job reads a table it is about to append to.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute a DataFrame once into a Parquet table in the checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but in a single job: an RDD
+    checkpoint recomputes its input a second time to write it.  Used where
+    later steps would otherwise recompute an expensive plan, and where a job
+    reads a table it is about to append to.  The folder is shared by the
+    cluster, so the table survives the loss of any executor.
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def is_local_dir(path: str) -> bool:
     return os.path.isdir(local_path(path))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by one task; before
+    CPU-heavy per-row work such as JSON parsing, a round-robin repartition
+    lets every core take part.  Inputs already split into at least that many
+    partitions, as any large table is, are returned unchanged, so the extra
+    shuffle only ever moves small data.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
