@@ -267,6 +267,11 @@ MOON_IMPACT_SQL = (
 FROM coh GROUP BY site_id"""
 )
 
+MOON_IMPACT_PER_KW_SQL = f"""WITH i AS ({MOON_IMPACT_SQL})
+SELECT i.site_id, st.capacity_kw, i.moon_impact,
+       CASE WHEN st.capacity_kw > 0 THEN i.moon_impact / st.capacity_kw END AS moon_impact_per_kw
+FROM i LEFT JOIN sites st ON st.site_id = i.site_id"""
+
 
 def _top_percent(cohort: str) -> str:
     w = f"round({_clean('watts')}, 9)"
@@ -430,3 +435,20 @@ FROM kept, wm
 GROUP BY site_id, {_bucket('t')}, wm.watermark
 HAVING {_bucket('t')} + INTERVAL 3 MINUTE <= wm.watermark"""
 )
+
+SITE_CAPACITY_FACTOR_SQL = (
+    GRIDDED
+    + f""", days AS (
+  SELECT g.site_id, CAST(g.when_recorded_rounded AT TIME ZONE st.zone AS DATE) AS day, st.zone, st.capacity_kw,
+         {_clean('g.watts')} AS w
+  FROM grid g JOIN sites st ON st.site_id = g.site_id
+), per_day AS (
+  SELECT site_id, day, zone, capacity_kw, count(w) AS buckets, sum(w) / 12 / 1000.0 AS energy_kwh,
+         (epoch(CAST(day + 1 AS TIMESTAMP) AT TIME ZONE zone) - epoch(CAST(day AS TIMESTAMP) AT TIME ZONE zone)) / 3600.0
+           AS day_hours
+  FROM days GROUP BY ALL
+)
+SELECT site_id, day, buckets, day_hours, buckets / (day_hours * 12) AS coverage, energy_kwh, capacity_kw,
+       CASE WHEN capacity_kw > 0 THEN energy_kwh / (capacity_kw * day_hours) END AS capacity_factor
+FROM per_day"""
+)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywatts.operators import cohorts as co
+from skywatts.operators import energy
 from skywatts.operators import stats
 from skywatts.operators.align import ASTRONOMY_COLUMNS, astronomy
 from skywatts.operators.grid import production_grid_from_raw
@@ -94,6 +95,11 @@ def moon_impact(spark: SparkSession, folder: str) -> DataFrame:
     return stats.moon_impact(midnight_cohorts(spark, folder))
 
 
+def moon_impact_per_kw(spark: SparkSession, folder: str) -> DataFrame:
+    """The midnight Moon impact per kW of panel capacity, to compare sites of different sizes."""
+    return energy.impact_per_kw(stats.moon_impact(midnight_cohorts(spark, folder)), tables.sites(spark, folder))
+
+
 def top_percent_up(spark: SparkSession, folder: str) -> DataFrame:
     c = midnight_cohorts(spark, folder)
     up = c.where(F.col("cohort") == "up")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywatts.functions.timegrid import utc_wall_clock
-from skywatts.operators import align, grid, quality, readings
+from skywatts.operators import align, energy, grid, quality, readings
 from skywatts.operators import weather as wx
 from skywatts.operators.grid import LABEL
 from skywatts.operators.moon import moon_positions_for_grid as positions_for_grid
@@ -115,3 +115,8 @@ def weather_key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def moon_position_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return quality.moon_position_anomalies(tables.moon_positions(spark, folder))
+
+
+def site_capacity_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site and local day: kWh from the production grid, coverage and capacity factor."""
+    return energy.daily_capacity_factor(_grid(spark, folder), tables.sites(spark, folder))

@@ -33,13 +33,19 @@ def build_session(master: str = "local[*]", app_name: str = "skywatts", shuffle_
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, creating a local one only when none is configured."""
+    """The session's checkpoint folder, creating a local one only for a local session with none configured.
+
+    A folder on one machine's disk is invisible to the other executors and
+    lost with that machine, so on a cluster the folder must be configured.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="skywatts-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
