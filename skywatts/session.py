@@ -15,6 +15,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Largest method, in bytes of bytecode, that the HotSpot JIT compiles; larger
+# methods run in the bytecode interpreter.
+JIT_METHOD_LIMIT = 8000
+
+
 def build_session(master: str = "local[*]", app_name: str = "skywatts", shuffle_partitions: int = 8) -> SparkSession:
     """A session with the settings the jobs expect: UTC clock, AQE on, no web UI."""
     spark = (
@@ -24,6 +29,7 @@ def build_session(master: str = "local[*]", app_name: str = "skywatts", shuffle_
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.codegen.hugeMethodLimit", str(JIT_METHOD_LIMIT))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -32,6 +38,21 @@ def build_session(master: str = "local[*]", app_name: str = "skywatts", shuffle_
     return spark
 
 
+def keep_generated_methods_compilable(spark: SparkSession) -> None:
+    """Let whole-stage code generation step back where its method would be too large to JIT.
+
+    A stage of long arithmetic, such as the Moon's periodic series, becomes
+    one generated method beyond HotSpot's compile limit and then runs about
+    ten times slower in the interpreter.  With ``hugeMethodLimit`` at that
+    limit Spark generates code per operator for such a stage instead, which
+    splits expressions into small compiled methods; other stages are
+    unaffected.  The limit is only ever lowered.
+    """
+    current = int(spark.conf.get("spark.sql.codegen.hugeMethodLimit", "65535"))
+    if current > JIT_METHOD_LIMIT:
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", str(JIT_METHOD_LIMIT))
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, creating a local one only for a local session with none configured.
 
