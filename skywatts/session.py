@@ -8,6 +8,7 @@ laptop or in tests.
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
@@ -114,6 +115,49 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+class TemporaryTables:
+    """Parquet tables that one run stores between its steps and removes at the end.
+
+    Use it as a context: ``store`` computes a DataFrame once and reads it back,
+    which cuts the lineage and survives the loss of an executor; leaving the
+    context removes these tables.  ``keep`` does the same for the run's
+    result, which stays until the application ends.  All of them are in the checkpoint
+    folder, which the cluster shares.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self._spark, self._name = spark, name
+        self._folder, self._stored = "", 0
+
+    def __enter__(self) -> TemporaryTables:
+        self._folder = scratch_path(self._spark, self._name)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        remove_own_folder(self._spark, self._folder)
+
+    def path(self, name: str) -> str:
+        """A place for files of the run's own, removed with its tables."""
+        return f"{self._folder}/{name}"
+
+    def store(self, df: DataFrame) -> DataFrame:
+        self._stored += 1
+        path = self.path(f"table-{self._stored}")
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        path = scratch_path(self._spark, f"{self._name}-result")
+        atexit.register(_remove_at_exit, self._spark, path)
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+
+def _remove_at_exit(spark: SparkSession, path: str) -> None:
+    if spark.sparkContext._jsc is not None:
+        remove_own_folder(spark, path)
+
+
 def is_local_dir(path: str) -> bool:
     return os.path.isdir(local_path(path))
 
