@@ -7,12 +7,12 @@ value.  Empty bins borrow from full ones in an order that is fixed for each bin
 their Jaccard similarity.  Bins are grouped into bands, and documents that agree
 on a whole band meet in a bucket.
 
-Pairs within a bucket are never listed in full.  Each bucket first gives a star:
-its members against one centre.  Confirmed links join documents into
-components, and only members that are still in another component than their
-bucket's main one are compared further: with a second centre, and what is left
-with all members of other components.  So no candidate link between components is
-lost, while a group of n copies costs about n comparisons.
+Pairs within a bucket are never listed.  Documents that are connected by buckets form
+a group, and each member is compared with one central document.  Links between
+two members that aren't both linked to the centre remain.  Such members can't be similar
+unless they differ from the centre in a common shingle, and in one that comes early in a fixed order of
+these differences (prefix filtering).  A join on early differences therefore finds all such
+links, and copies with edits of their own hardly ever meet in it.
 
 Documents with equal shingle sets count as one from the start.
 """
@@ -112,29 +112,66 @@ def minhash(shingle: int, similarity: float) -> Callable[[Column | str], Column]
     return signature
 
 
+def _aligned(columns: list[pa.Array], shingle: int) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """For a few rows at a time, their number and the sorted (row, shingle value) keys of each column."""
+    for at in range(0, len(columns[0]), 256):
+        keys = []
+        for texts in columns:
+            base, own = 0, [np.empty(0, np.uint64)]
+            for n, found in _sets(texts.slice(at, 256), shingle):
+                own.append(found + (np.uint64(base) << np.uint64(VALUE_BITS)))
+                base += n
+            keys.append(np.concatenate(own))
+        yield base, keys
+
+
 def shared_shingles(shingle: int) -> Callable[[Column | str, Column | str], Column]:
     """Column function: the number of distinct shingles that two texts share."""
 
     @F.arrow_udf("long")
     def shared(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for left, right in batches:
+        for texts in batches:
             counts = [np.empty(0, np.int64)]
-            # Small slices, so that both sides' pieces hold the same pairs.
-            for at in range(0, len(left), 256):
-                both = [[], []]
-                for side, texts in zip(both, (left, right), strict=True):
-                    base = 0
-                    for n, keys in _sets(texts.slice(at, 256), shingle):
-                        side.append(keys + (np.uint64(base) << np.uint64(VALUE_BITS)))
-                        base += n
-                keys = np.sort(np.concatenate(both[0] + both[1]))
+            for n, both in _aligned(list(texts), shingle):
+                keys = np.sort(np.concatenate(both))
                 twice = keys[1:][keys[1:] == keys[:-1]] >> np.uint64(VALUE_BITS)
-                counts.append(np.bincount(twice.astype(np.int64), minlength=min(256, len(left) - at)))
+                counts.append(np.bincount(twice.astype(np.int64), minlength=n))
             yield pa.array(np.concatenate(counts))
 
     return shared
 
 
+def early_differences(shingle: int, similarity: float) -> Callable[..., Column]:
+    """Column function of a text, a centre and two more central texts: where text and centre differ.
+
+    Shingles that no central text has come first, for hardly any other member has them.
+    As many are returned as a similar document's differences can be in front of a common one.
+    """
+
+    @F.arrow_udf("array<long>")
+    def differ(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for texts in batches:
+            values, ends = [np.empty(0, np.int64)], [np.zeros(1, np.int64)]
+            for n, (own, centre, *others) in _aligned(list(texts), shingle):
+                keys = np.setxor1d(own, centre, assume_unique=True)
+                row = (keys >> np.uint64(VALUE_BITS)).astype(np.int64)
+                order = np.lexsort((keys, np.isin(keys, np.concatenate([centre, *others])), row))
+                keys, row = keys[order], row[order]
+                size = np.bincount((own >> np.uint64(VALUE_BITS)).astype(np.int64), minlength=n)
+                place = np.arange(len(row)) - np.searchsorted(row, row)
+                early = place <= _most_different(size, size / similarity, similarity)[row]
+                values.append((keys[early] & np.uint64((1 << VALUE_BITS) - 1)).view(np.int64))
+                ends.append(ends[-1][-1] + np.cumsum(np.bincount(row[early], minlength=n)))
+            yield pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(values)))
+
+    return differ
+
+
+def _most_different(n, m, similarity: float):
+    """The number of shingles that two sets of these sizes have apart from each other at this similarity."""
+    return (n + m) * ((1 - similarity) / (1 + similarity)) + 1e-6
+
+
 def components(edges: DataFrame, tables: TemporaryTables) -> DataFrame:
     """Each vertex ``a`` of undirected edges (a, b) with ``b``, the smallest vertex that it reaches, unless that is itself.
 
@@ -159,11 +196,50 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, similarity: flo
     """The pairs (a, b) whose shingle sets have at least this Jaccard similarity."""
     left = texts.select(F.col("same").alias("a"), F.col("text").alias("left"), F.col("n").alias("n_left"))
     right = texts.select(F.col("same").alias("b"), F.col("text").alias("right"), F.col("n").alias("n_right"))
-    both = pairs.join(left, "a").join(right, "b").withColumn("shared", shared_shingles(shingle)("left", "right"))
+    both = pairs.join(left, "a").join(right, "b")
+    # Sets whose sizes differ more than this can't be so similar.
+    both = both.where(F.least("n_left", "n_right") >= F.greatest("n_left", "n_right") * (similarity - 1e-9))
+    both = both.withColumn("shared", shared_shingles(shingle)("left", "right"))
     percent = round(similarity * 10000)
     return both.where(F.col("shared") * 10000 >= (F.col("n_left") + F.col("n_right") - F.col("shared")) * percent).select("a", "b")
 
 
+def _groups(members: DataFrame, tables: TemporaryTables) -> DataFrame:
+    """Each document that shares a bucket, with its group's ``root`` and three central members, the ``centre`` first."""
+    roots = components(members.select(F.col("low").alias("a"), F.col("same").alias("b")).distinct(), tables)
+    roots = roots.select(F.col("a").alias("same"), F.col("b").alias("root"))
+    # Who shares buckets with many others is close to most of the group.
+    sizes = members.groupBy("band").agg(F.count("*").alias("size"))
+    weights = members.join(sizes, "band").groupBy("same", "n").agg(F.sum("size").alias("weight"))
+    grouped = tables.store(weights.join(roots, "same", "left").withColumn("root", F.coalesce("root", "same")))
+    top = lambda k: F.max(F.when(F.pmod("same", F.lit(3)) == k, F.struct("weight", "same"))).alias(f"top{k}")
+    centres = grouped.groupBy("root").agg(*(top(k) for k in range(3)), F.max(F.struct("weight", "same")).alias("top"), F.count("*").alias("size"))
+    centres = centres.select("root", "size", F.col("top.same").alias("centre"), *(F.coalesce(f"top{k}.same", "top.same").alias(f"near{k}") for k in range(3)))
+    return tables.store(grouped.drop("weight").join(centres, "root"))
+
+
+def _links(grouped: DataFrame, texts: DataFrame, shingle: int, similarity: float, tables: TemporaryTables) -> DataFrame:
+    """Confirmed pairs (a, b) that connect the members of each group as all its links do."""
+    pairs = grouped.where("same <> centre").select(F.col("same").alias("a"), F.col("centre").alias("b"))
+    near = tables.store(_confirmed(pairs, texts, shingle, similarity))
+
+    loose = F.col("b").isNull() & (F.col("same") != F.col("centre"))
+    rest = grouped.where("size > 2").join(near, F.col("same") == F.col("a"), "left").withColumn("loose", loose)
+    open_groups = rest.where("loose").select("root").distinct()
+    rest = rest.drop("a", "b").join(open_groups, "root").join(texts.select("same", "text"), "same")
+    central = rest.select("root", "centre", "near0", "near1", "near2").distinct()
+    for name in ("centre", "near0", "near1", "near2"):
+        central = central.join(texts.select(F.col("same").alias(name), F.col("text").alias(f"{name}_text")), name)
+    rest = rest.select("root", "same", "n", "loose", "text").join(central, "root")
+    differences = early_differences(shingle, similarity)("text", "centre_text", "near0_text", "near1_text", "near2_text")
+    rest = tables.store(rest.select("root", "same", "n", "loose", F.posexplode(differences).alias("place", "value")))
+
+    left = rest.where("loose").select("root", "value", F.col("same").alias("a"), F.col("n").alias("n_a"), F.col("place").alias("place_a"))
+    met = left.join(rest, ["root", "value"]).where("a <> same and (a < same or not loose)")
+    met = met.where(F.col("place") + F.col("place_a") <= _most_different(F.col("n"), F.col("n_a"), similarity))
+    return near.union(_confirmed(met.select("a", F.col("same").alias("b")).distinct(), texts, shingle, similarity))
+
+
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 5, similarity: float = 0.8
 ) -> DataFrame:
@@ -185,7 +261,7 @@ def near_duplicates(
         signed = tables.store(signed)
         keys = signed.where("n > 0").select("same", "n", F.explode("bands").alias("band"))
         shared = keys.groupBy("band").agg(F.min("same").alias("low"), F.max("same").alias("high")).where("low < high")
-        members = tables.store(keys.join(shared.select("band"), "band").distinct())
+        members = tables.store(keys.join(shared.select("band", "low"), "band").distinct())
 
         chosen = signed.join(members.select("same").distinct(), "same", "left_semi")
         chosen = chosen.groupBy("same").agg(F.min(F.struct("print", "id")).alias("r"), F.first("n").alias("n"))
@@ -195,32 +271,8 @@ def near_duplicates(
         )
         texts = tables.store(texts.select("same", "n", "text").dropDuplicates(["same"]))
 
-        edges = None  # from each document to the root of its component, as far as it is known
-        for centre in ("first", "other", "rest"):
-            if edges is None:
-                grouped = members.withColumn("root", F.col("same"))
-            else:
-                grouped = members.join(edges.select(F.col("a").alias("same"), F.col("b").alias("root")), "same", "left")
-                grouped = grouped.withColumn("root", F.coalesce("root", "same"))
-            mixed_buckets = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-            if centre == "rest":
-                main = grouped.groupBy("band", "root").count().groupBy("band").agg(F.max_by("root", "count").alias("main"))
-                main = main.join(mixed_buckets.select("band"), "band")
-                left = grouped.join(main, "band").where("root <> main").select("band", F.col("same").alias("a"), F.col("root").alias("own"), F.col("n").alias("n_a"))
-                pairs = left.join(grouped, "band").where("own <> root")
-            else:
-                # The first centre is the same document in all bands, the second another one in each.
-                rank = F.col("same") if centre == "first" else F.xxhash64("same", "band")
-                centres = grouped.groupBy("band").agg(F.min(F.struct(rank.alias("rank"), "same", "root", "n")).alias("c"))
-                centres = centres.join(mixed_buckets.select("band"), "band")
-                centres = centres.select("band", F.col("c.same").alias("a"), F.col("c.root").alias("own"), F.col("c.n").alias("n_a"))
-                pairs = centres.join(grouped, "band").where("own <> root")
-            # Sets whose sizes differ more than this can't be so similar.
-            pairs = pairs.where(F.least("n", "n_a") >= F.greatest("n", "n_a") * (similarity - 1e-9))
-            pairs = pairs.select(F.least("a", "same").alias("a"), F.greatest("a", "same").alias("b")).distinct()
-            links = _confirmed(pairs, texts, shingle, similarity)
-            edges = components(links if edges is None else links.union(edges), tables)
-        roots = edges.select(F.col("a").alias("same"), F.col("b").alias("root"))
+        links = _links(_groups(members, tables), texts, shingle, similarity, tables)
+        roots = components(links, tables).select(F.col("a").alias("same"), F.col("b").alias("root"))
 
         order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "print")
         first = signed.where("n > 0").groupBy("same").agg(F.min(order).alias("first"))

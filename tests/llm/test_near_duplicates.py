@@ -1,8 +1,10 @@
+import random
 import re
 
 import pytest
 
 from skywatts.llm.near_duplicates import near_duplicates
+from tests.llm.conftest import edited
 
 
 def expected_groups(rows, shingle, percent):
@@ -35,6 +37,18 @@ def test_links_that_only_a_common_neighbour_shows(spark):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_many_edited_copies(spark):
+    """Copies with few to many edits, some of them copied and edited again."""
+    rng = random.Random(4)
+    base = " ".join(f"w{rng.randrange(5000)}" for _ in range(150))
+    made = [base] + [edited(rng, base, rng.randint(0, 12)) for _ in range(250)]
+    made += [edited(rng, made[rng.randrange(200, 250)], rng.randint(1, 3)) for _ in range(50)]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"), shingle=3, similarity=0.85).collect()
+    expected = expected_groups(list(enumerate(made)), 3, 85)
+    assert len({root for _, root in expected.values()}) > 20
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
+
+
 def test_null_and_repeated_ids(spark):
     text = "one two three four five six seven"
     rows = [(None, text), (3, text), (3, text), (2, text + " eight"), (None, "other words stand here alone"), (9, None)]
