@@ -24,7 +24,7 @@ from skywatts.llm.words import SPACED, find_words, pieces
 from skywatts.session import TemporaryTables
 
 #: Words with broadcast counts (16 bytes each), and those among them that the recurrent model tells apart.
-FREQUENT, VOCABULARY = 1 << 17, 1022
+FREQUENT, VOCABULARY = 1 << 16, 1022
 #: Fingerprint of the end of a document.
 END_PRINT = 0
 
@@ -65,6 +65,21 @@ def token_totals(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(_count, "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))
 
 
+def _frequent(totals: DataFrame) -> DataFrame:
+    """The tokens above the lowest count that leaves no more than ``FREQUENT`` of them.
+
+    The limit comes from a small histogram, so no task sorts or gathers all tokens.
+    """
+    level = F.floor(F.log2("count") * 64)
+    found, lowest = 0, math.inf
+    for here, size in totals.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        found += size
+        if found > FREQUENT:
+            break
+        lowest = here
+    return totals.where(level >= lowest) if lowest < math.inf else totals.limit(0)
+
+
 def _symbols(texts: pa.Array, known: _Known) -> np.ndarray:
     found = [np.empty(0, np.int64)]
     for prints, _ in _tokens(texts):
@@ -155,7 +170,7 @@ def document_likelihood(docs: DataFrame, training: DataFrame, id_columns: list[s
     with TemporaryTables(spark, "language-model") as tables:
         totals = tables.store(token_totals(texts))
         train_tokens, types = totals.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        top = totals.orderBy(F.desc("count"), "token").limit(FREQUENT).toPandas()
+        top = _frequent(totals).toPandas().sort_values(["count", "token"], ascending=[False, True])
         words = top[top.token != END_PRINT]
         symbol = dict(zip(words.token[:VOCABULARY], range(OTHER + 1, VOCABULARY + 2), strict=False)) | {END_PRINT: END}
         top = top.sort_values("token")

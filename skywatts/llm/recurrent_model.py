@@ -11,18 +11,30 @@ from __future__ import annotations
 import numpy as np
 
 END, OTHER = 0, 1
-STATE = 24
+STATE = 16
 WINDOW = 32
 LANES = 256
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _log_share(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log softmax of one chosen row in each column."""
+    wanted = x[chosen, np.arange(len(chosen))]
+    top = x.max(axis=0)
+    x -= top
+    return wanted - top - np.log(np.exp(x, out=x).sum(axis=0))
+
+
+def _errors(x: np.ndarray, chosen: np.ndarray, scale: np.float32) -> np.ndarray:
+    """Scaled softmax of each column, less one where it should be."""
+    x -= x.max(axis=0)
+    np.exp(x, out=x)
+    x *= scale / x.sum(axis=0)
+    x[chosen, np.arange(len(chosen))] -= scale
+    return x
 
 
 class Model:
@@ -65,12 +77,12 @@ class Model:
     def log_likelihood(self, h: np.ndarray, x: np.ndarray) -> np.ndarray:
         """Natural log probability of each symbol x after state h."""
         group, place = np.divmod(x, self.width)
-        result = _log_softmax(h @ self.classes + self.class_bias)[np.arange(len(x)), group]
+        result = _log_share(self.classes.T @ h.T + self.class_bias[:, None], group)
         order = np.argsort(group, kind="stable")
         for own in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
             if len(own):
                 c = group[own[0]]
-                result[own] += _log_softmax(h[own] @ self.places[c] + self.place_bias[c])[np.arange(len(own)), place[own]]
+                result[own] += _log_share(self.places[c].T @ h[own].T + self.place_bias[c][:, None], place[own])
         return result
 
     def score(self, symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -129,20 +141,16 @@ class Model:
         before, x = np.concatenate(states[:-1]), window.ravel()
         scale = np.float32(1 / window.shape[1])
         group, place = np.divmod(x, self.width)
-        error = np.exp(_log_softmax(before @ self.classes + self.class_bias))
-        error[np.arange(len(x)), group] -= 1
-        error *= scale
-        d = {"classes": before.T @ error, "class_bias": error.sum(axis=0)}
-        wanted = error @ self.classes.T
+        error = _errors(self.classes.T @ before.T + self.class_bias[:, None], group, scale)
+        d = {"classes": (error @ before).T, "class_bias": error.sum(axis=1)}
+        wanted = (self.classes @ error).T
         d["places"], d["place_bias"] = np.zeros_like(self.places), np.zeros_like(self.place_bias)
         order = np.argsort(group, kind="stable")
         for own in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
             c = group[own[0]]
-            error = np.exp(_log_softmax(before[own] @ self.places[c] + self.place_bias[c]))
-            error[np.arange(len(own)), place[own]] -= 1
-            error *= scale
-            d["places"][c], d["place_bias"][c] = before[own].T @ error, error.sum(axis=0)
-            wanted[own] += error @ self.places[c].T
+            error = _errors(self.places[c].T @ before[own].T + self.place_bias[c][:, None], place[own], scale)
+            d["places"][c], d["place_bias"][c] = (error @ before[own]).T, error.sum(axis=1)
+            wanted[own] += (self.places[c] @ error).T
         wanted = wanted.reshape(*window.shape, STATE)
         d["carry"] = np.zeros_like(self.carry)
         later, reads = np.zeros_like(h), []
