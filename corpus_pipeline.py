@@ -25,7 +25,7 @@ def _only(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality classifier, learned from all labels, rejects."""
     labels = read_table(spark, folder, "labels", ["doc_id", "quality"])
-    classifier = quality_classifier.fit_classifier(docs.select("doc_id", "text").join(labels, "doc_id"))
+    classifier = quality_classifier.fit_classifier(docs, labels)
     return docs.where(quality_classifier.quality_score(classifier)("text") >= GOOD)
 
 
@@ -48,10 +48,14 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and whether they decode to exactly its text."""
-    path = vocabulary_path("byte_bpe_50k.json")
-    docs = docs.select("doc_id", "text", byte_pairs.encoder(spark, path)("text").alias("token_ids"))
-    same = byte_pairs.decoder(spark, path)("token_ids") == F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", same.alias("round_trip"))
+    code = byte_pairs.round_trip(spark, vocabulary_path("byte_bpe_50k.json"))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), code("text").alias("coded"))
+    return docs.select(
+        "doc_id",
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.col("coded.ids").alias("token_ids"),
+        (F.col("coded.text") == F.col("text")).alias("round_trip"),
+    )
 
 
 STAGES = [

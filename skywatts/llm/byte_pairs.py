@@ -18,6 +18,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NEVER = np.int64(1) << 40
 #: Words whose tokens a task remembers; it starts afresh beyond that.
-REMEMBERED = 600_000
-PIECE_CHARS = 4_000_000
+REMEMBERED = 300_000
+PIECE_CHARS = 1_000_000
 
 
 def _byte_signs() -> dict[str, int]:
@@ -211,6 +212,43 @@ class _Memory:
         return ids, ends
 
 
+def _encoded(batch: pa.Array, memory: _Memory) -> pa.Array:
+    ids, ends, texts, size = [np.empty(0, np.int32)], [np.zeros(1, np.int64)], [], 0
+    for k, text in enumerate(batch):
+        texts.append(text.as_py() or "")
+        size += len(texts[-1])
+        if size > PIECE_CHARS or k == len(batch) - 1:
+            found, stops = memory.encode(texts)
+            ids.append(found)
+            ends.append(ends[-1][-1] + stops)
+            texts, size = [], 0
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(ids)))
+
+
+class _Texts:
+    """The bytes of all tokens in a row."""
+
+    def __init__(self, tokens: list[bytes]) -> None:
+        self.values = np.frombuffer(b"".join(tokens), np.uint8)
+        self.ends = np.append(0, np.cumsum([len(t) for t in tokens] + [0]))  # one more for what is no token
+
+    def decode(self, batch: pa.Array) -> pa.Array:
+        made = [pa.array([], pa.string())]
+        for at in range(0, len(batch), 512):
+            part, none = batch.slice(at, 512), len(self.ends) - 2
+            ids = part.flatten().fill_null(none).to_numpy(zero_copy_only=False).astype(np.int64)
+            data, stops = gathered(self.values, self.ends, np.where((ids >= 0) & (ids < none), ids, none))
+            sizes = part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            bounds = np.append(0, stops)[np.append(0, np.cumsum(sizes, dtype=np.int64))]
+            texts = pa.StringArray.from_buffers(len(part), pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
+            try:
+                texts.validate(full=True)
+            except pa.ArrowInvalid:
+                texts = pa.array([bytes(data[a:b]).decode(errors="replace") for a, b in zip(bounds, bounds[1:], strict=False)], pa.string())
+            made.append(pc.if_else(part.is_valid(), texts, pa.scalar(None, pa.string())))
+        return pa.concat_arrays(made)
+
+
 def encoder(spark: SparkSession, path: str) -> Callable[[Column | str], Column]:
     """Column function: text to its token ids, as the library's ``encode`` without added special tokens.
 
@@ -223,16 +261,7 @@ def encoder(spark: SparkSession, path: str) -> Callable[[Column | str], Column]:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         memory = _Memory(vocabulary.value)
         for batch in batches:
-            ids, ends, texts, size = [np.empty(0, np.int32)], [np.zeros(1, np.int64)], [], 0
-            for k, text in enumerate(batch):
-                texts.append(text.as_py() or "")
-                size += len(texts[-1])
-                if size > PIECE_CHARS or k == len(batch) - 1:
-                    found, stops = memory.encode(texts)
-                    ids.append(found)
-                    ends.append(ends[-1][-1] + stops)
-                    texts, size = [], 0
-            yield pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(ids)))
+            yield _encoded(batch, memory)
 
     return encode
 
@@ -247,20 +276,25 @@ def decoder(spark: SparkSession, path: str) -> Callable[[Column | str], Column]:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        values = np.frombuffer(b"".join(tokens.value), np.uint8)
-        ends = np.append(0, np.cumsum([len(t) for t in tokens.value] + [0]))
+        texts = _Texts(tokens.value)
         for batch in batches:
-            made, at = [], 0
-            while at < len(batch):
-                part = batch.slice(at, 1024)
-                ids = part.flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
-                ids = np.where((ids >= 0) & (ids < len(tokens.value)), ids, len(tokens.value))
-                data, stops = gathered(values, ends, ids)
-                sizes = part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-                bounds = np.append(0, stops)[np.append(0, np.cumsum(sizes, dtype=np.int64))].tolist()
-                text = data.tobytes()
-                made += [text[a:b].decode(errors="replace") if there else None for a, b, there in zip(bounds, bounds[1:], part.is_valid().to_pylist(), strict=False)]
-                at += 1024
-            yield pa.array(made, pa.string())
+            yield texts.decode(batch)
 
     return decode
+
+
+def round_trip(spark: SparkSession, path: str) -> Callable[[Column | str], Column]:
+    """Column function: text to its ``ids`` as by ``encoder``, and the ``text`` decoded from them as by ``decoder``.
+
+    Both run in one worker, so the ids don't go back and forth.
+    """
+    vocabulary = spark.sparkContext.broadcast(Vocabulary(path))
+
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        memory, texts = _Memory(vocabulary.value), _Texts(vocabulary.value.bytes)
+        for batch in batches:
+            ids = _encoded(batch, memory)
+            yield pa.StructArray.from_arrays([ids, texts.decode(ids)], ["ids", "text"])
+
+    return there_and_back

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skywatts.llm.words import pieces
+from skywatts.session import TemporaryTables
 
 BLOCK_BYTES = 512
 DICTIONARY_BYTES = 262_144
@@ -71,27 +72,32 @@ def _regression(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit_classifier(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality") -> Classifier:
-    """Learns from up to ``SAMPLE_TEXTS`` texts labelled 1 (good) and as many labelled 0 (bad), chosen by a hash of the id.
+def fit_classifier(
+    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality"
+) -> Classifier:
+    """Learns from up to ``SAMPLE_TEXTS`` documents labelled 1 (good) and as many labelled 0 (bad), chosen by a hash of the id.
 
-    Rows with a null text or another label are left out.  If a kind is missing,
-    nothing can be told apart, and every text scores 1 without bad examples, else 0.
+    Labels without a document and texts that are null are left out of that number; other labels are
+    ignored, and an id with both labels counts for both.  If a kind is missing, nothing can be told
+    apart, and every text scores 1 without bad examples, else 0.
     """
-    blocks, texts = {}, []
-    for label in (1, 0):
-        own = labelled.where((F.col(label_column) == label) & F.col(text_column).isNotNull())
-        own = own.select(F.col(text_column).alias("text"), F.xxhash64(id_column, text_column).alias("h"))
-        own = own.join(own.select("h").distinct().orderBy("h").limit(SAMPLE_TEXTS), "h").dropDuplicates(["h"])
-        place = lambda k: (F.pmod(F.xxhash64("h", F.lit(k)), F.greatest(F.lit(1), F.length("text") - BLOCK_BYTES)) + 1).cast("int")
-        chosen = F.array(*(F.substring("text", place(k), F.lit(BLOCK_BYTES)) for k in range(SAMPLE_BLOCKS)))
-        blocks[label] = [b.encode() for row in own.orderBy("h").select(F.array_distinct(chosen)).toLocalIterator() for b in row[0]]
-        texts.append(own.select("text", F.lit(label).alias("label")))
-    if not blocks[0] or not blocks[1]:
-        return Classifier(b"", b"", np.array([0, 0, 0, -30.0 if blocks[0] else 30.0]))
-    good, bad = _dictionary(blocks[1]), _dictionary(blocks[0])
-    measure = F.arrow_udf(_measuring(good, bad), "array<double>")
-    rows = texts[0].union(texts[1]).select(measure("text"), "label").collect()
-    return Classifier(good, bad, _regression(np.array([r[0] for r in rows]), np.array([r[1] for r in rows])))
+    with TemporaryTables(docs.sparkSession, "quality-classifier") as tables:
+        named = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")).distinct()
+        chosen = [named.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_TEXTS) for label in (1, 0)]
+        own = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
+        # At most 2 * SAMPLE_TEXTS ids are broadcast.
+        own = tables.store(own.join(F.broadcast(chosen[0].union(chosen[1])), "id").select("id", "text", F.col("label").cast("int")))
+        place = lambda k: (F.pmod(F.xxhash64("id", F.lit(k)), F.greatest(F.lit(1), F.length("text") - BLOCK_BYTES)) + 1).cast("int")
+        picked = F.array_distinct(F.array(*(F.substring("text", place(k), F.lit(BLOCK_BYTES)) for k in range(SAMPLE_BLOCKS))))
+        blocks: dict[int, list[bytes]] = {1: [], 0: []}
+        for label, texts in own.select("label", picked).orderBy("label", F.xxhash64("id"), "text").toLocalIterator():
+            blocks[label] += [text.encode() for text in texts]
+        if not blocks[0] or not blocks[1]:
+            return Classifier(b"", b"", np.array([0, 0, 0, -30.0 if blocks[0] else 30.0]))
+        good, bad = _dictionary(blocks[1]), _dictionary(blocks[0])
+        measure = F.arrow_udf(_measuring(good, bad), "array<double>")
+        rows = own.select(measure("text"), "label").collect()
+        return Classifier(good, bad, _regression(np.array([r[0] for r in rows]), np.array([r[1] for r in rows])))
 
 
 def _measuring(good: bytes, bad: bytes) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:

@@ -39,15 +39,13 @@ def _joined_hash(values: Column) -> Column:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens, and digests of the token ids and of the text decoded from them."""
-    path = vocabulary_path("byte_bpe_50k.json")
-    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
-    docs = docs.select("doc_id", byte_pairs.encoder(spark, path)("text").alias("ids"))
-    docs = docs.withColumn("decoded", byte_pairs.decoder(spark, path)("ids"))
+    code = byte_pairs.round_trip(spark, vocabulary_path("byte_bpe_50k.json"))
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"]).select("doc_id", code("text").alias("coded"))
     return docs.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _joined_hash(F.col("ids")).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        _joined_hash(F.col("coded.ids")).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"),
     )
 
 
@@ -119,7 +117,7 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of each document, learned from three quarters of the labels."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
     labels = read_table(spark, folder, "labels", ["doc_id", "quality"]).where(fold("doc_id", 4) != 2)
-    score = quality_classifier.quality_score(quality_classifier.fit_classifier(docs.join(labels, "doc_id")))
+    score = quality_classifier.quality_score(quality_classifier.fit_classifier(docs, labels))
     docs = docs.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), score("text").alias("score"))
     return docs.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _BEGIN = "▁"
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 def piece_scores(path: str) -> dict[str, float]:
@@ -74,8 +74,8 @@ def token_counter(spark: SparkSession, path: str) -> Callable[[Column | str], Co
         known: dict[str, tuple[int, float]] = {}
         for texts in batches:
             rows = []
-            for at in range(0, len(texts), 512):
-                split = [_WORD.findall(text.as_py() or "") for text in texts.slice(at, 512)]
+            for at in range(0, len(texts), 256):
+                split = [_WORD.findall(text.as_py() or "") for text in texts.slice(at, 256)]
                 if len(known) > REMEMBERED:
                     known.clear()
                 new = set().union(*split) - known.keys()

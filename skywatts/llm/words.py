@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE_BYTES = 4 << 20
-PIECE_TEXTS = 4096
+PIECE_TEXTS = 2048
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,17 +58,15 @@ class Words(NamedTuple):
 
 def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Consecutive texts as (bytes, offsets of the texts in them); null is an empty text."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    if not len(texts):
-        return
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    at = 0
-    while at < len(texts):
-        to = int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1
-        to = min(max(to, at + 1), at + PIECE_TEXTS, len(texts))
-        yield data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]
-        at = to
+    for begin in range(0, len(texts), PIECE_TEXTS):
+        part = pc.fill_null(texts.slice(begin, PIECE_TEXTS), "").cast(pa.large_string())
+        offsets = np.frombuffer(part.buffers()[1], np.int64)[part.offset : part.offset + len(part) + 1]
+        data = np.frombuffer(part.buffers()[2] or b"", np.uint8)
+        at = 0
+        while at < len(part):
+            to = max(int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1, at + 1)
+            yield data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]
+            at = to
 
 
 _powers = np.ones(1, np.uint64)

@@ -4,7 +4,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from skywatts.llm.byte_pairs import Vocabulary, decoder, encoder
+from skywatts.llm.byte_pairs import Vocabulary, decoder, encoder, round_trip
 
 
 @pytest.fixture(scope="module")
@@ -15,7 +15,9 @@ def path():
 def test_documents_equal_the_library(spark, documents, path):
     library = Tokenizer.from_file(path)
     coded = documents.withColumn("ids", encoder(spark, path)("text")).withColumn("back", decoder(spark, path)("ids"))
+    coded = coded.withColumn("both", round_trip(spark, path)("text"))
     for row in coded.collect():
+        assert (row.both.ids, row.both.text) == (row.ids, row.back)
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         assert row.ids == ids
         assert row.back == library.decode(ids, skip_special_tokens=False) == (row.text or "")

@@ -11,8 +11,9 @@ def test_held_out_texts_are_told_apart(spark, texts):
     good = [t for t in texts[:60] if len(t) > 200]
     bad = [" ".join(w + rng.choice(["$$$", "###", "%%%"]) for w in t.split()) for t in good]
     rows = [(k, t, q) for k, pair in enumerate(zip(good, bad, strict=True)) for t, q in zip(pair, (1, 0), strict=True)]
+    rows = [(2 * k + q, t, q) for k, t, q in rows]
     docs = spark.createDataFrame(rows, "doc_id int, text string, quality int")
-    score = quality_score(fit_classifier(docs.where("doc_id % 3 > 0")))
+    score = quality_score(fit_classifier(docs, docs.where("doc_id % 3 > 0").select("doc_id", "quality")))
     held_out = docs.where("doc_id % 3 = 0").select("quality", score("text").alias("score")).collect()
     right = [(r.score >= 0.5) == (r.quality == 1) for r in held_out]
     assert sum(right) >= 0.95 * len(right)
@@ -20,9 +21,9 @@ def test_held_out_texts_are_told_apart(spark, texts):
 
 def test_missing_labels_and_odd_texts(documents, no_documents):
     for label, expected in ((1, 1.0), (0, 0.0)):
-        score = quality_score(fit_classifier(documents.withColumn("quality", F.lit(label))))
+        score = quality_score(fit_classifier(documents, documents.select("doc_id", F.lit(label).alias("quality"))))
         assert {round(r[0], 6) for r in documents.select(score("text")).collect()} == {expected}
-    score = quality_score(fit_classifier(documents.withColumn("quality", (F.col("doc_id") % 2).cast("int"))))
+    score = quality_score(fit_classifier(documents, documents.select("doc_id", (F.col("doc_id") % 2).alias("quality"))))
     assert all(0 <= r[0] <= 1 for r in documents.select(score("text")).collect())
     assert no_documents.select(score("text")).collect() == []
-    assert fit_classifier(no_documents.withColumn("quality", F.lit(1))).weights[-1] > 0
+    assert fit_classifier(no_documents, documents.select("doc_id", F.lit(1).alias("quality"))).weights[-1] > 0
