@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from skywatts.llm.words import short_batches
+
 #: How the pre-tokenizer splits a text: contractions, letters, digits, other signs, white space.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NEVER = np.int64(1) << 40
@@ -260,7 +262,7 @@ def encoder(spark: SparkSession, path: str) -> Callable[[Column | str], Column]:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         memory = _Memory(vocabulary.value)
-        for batch in batches:
+        for batch in short_batches(batches):
             yield _encoded(batch, memory)
 
     return encode
@@ -277,7 +279,7 @@ def decoder(spark: SparkSession, path: str) -> Callable[[Column | str], Column]:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         texts = _Texts(tokens.value)
-        for batch in batches:
+        for batch in short_batches(batches):
             yield texts.decode(batch)
 
     return decode
@@ -293,7 +295,7 @@ def round_trip(spark: SparkSession, path: str) -> Callable[[Column | str], Colum
     @F.arrow_udf("struct<ids:array<int>,text:string>")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         memory, texts = _Memory(vocabulary.value), _Texts(vocabulary.value.bytes)
-        for batch in batches:
+        for batch in short_batches(batches):
             ids = _encoded(batch, memory)
             yield pa.StructArray.from_arrays([ids, texts.decode(ids)], ["ids", "text"])
 

@@ -56,6 +56,13 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
+def short_batches(batches: Iterator[pa.Array], rows: int = 512) -> Iterator[pa.Array]:
+    """The same values in smaller arrays, so that results leave a worker as they are made."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Consecutive texts as (bytes, offsets of the texts in them); null is an empty text."""
     for begin in range(0, len(texts), PIECE_TEXTS):
