@@ -6,9 +6,11 @@ is element 1 of ``production`` (element 0 is a per-inverter summary with an
 older or zero time); the consumption reading is element 0 of ``consumption``.
 
 Documents are parsed once with ``try_parse_json`` into a VARIANT, which also
-tells well-formed documents from malformed ones.  Leaves are read as text and
-cast, so numbers written as quoted text are accepted, while a missing path, a
-JSON null or a non-numeric value gives NULL in that field only.
+tells well-formed documents from malformed ones.  It rejects an object that
+repeats a key; only what it rejects is read again as plain JSON, where the
+last value of a key counts.  Leaves are read as text and cast, so numbers written as quoted text are
+accepted, while a missing path, a JSON null or a value that isn't a decimal
+number gives NULL in that field only.
 """
 
 from __future__ import annotations
@@ -24,40 +26,50 @@ PRODUCTION_WATTS_PATH = "$.production[1].wNow"
 CONSUMPTION_TIME_PATH = "$.consumption[0].readingTime"
 CONSUMPTION_WATTS_PATH = "$.consumption[0].wNow"
 
-# White space allowed around a JSON document.
-_JSON_SPACE = " \t\r\n"
+# First and last second of the years that a TIMESTAMP covers, 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def _listed(blob: Column | str) -> Column:
+    """The text as the first element of a JSON array that ends with 1, to show where it ends."""
+    return F.concat(F.lit("["), _col(blob), F.lit(",1]"))
 
 
 def parse_document(blob: Column | str) -> Column:
-    """VARIANT of a document, or NULL when the text is not valid JSON."""
-    b = F.col(blob) if isinstance(blob, str) else blob
-    return F.try_parse_json(b)
+    """VARIANT of the array [document, 1], or NULL when the text is not valid JSON or repeats a key."""
+    return F.try_parse_json(_listed(blob))
 
 
 def is_object_document(blob: Column | str, doc: Column) -> Column:
     """True for text that parses as exactly one JSON object.
 
-    The parser already rejects truncated or otherwise malformed text and the
-    empty string; the brace test rejects documents that are arrays or scalars
-    and text trailing after the object.
+    Text after the object, further objects, arrays and scalars are all rejected.
     """
-    b = F.col(blob) if isinstance(blob, str) else blob
-    trimmed = F.btrim(b, F.lit(_JSON_SPACE))
-    return F.coalesce(doc.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
+    kind = lambda path: F.schema_of_variant(F.try_variant_get(doc, path, "variant"))
+    single = kind("$[0]").startswith("OBJECT") & (F.try_variant_get(doc, "$[1]", "string") == "1") & kind("$[2]").isNull()
+    again = F.from_json(_listed(blob), "array<string>")
+    repeated = (F.size(again) == 2) & F.get(again, F.lit(0)).startswith("{") & (F.get(again, F.lit(1)) == "1")
+    return F.coalesce(F.when(doc.isNotNull(), single).otherwise(repeated), F.lit(False))
 
 
-def _leaf_text(doc: Column, path: str) -> Column:
-    return F.try_variant_get(doc, path, "string")
+def _leaf_text(blob: Column | str, doc: Column, path: str) -> Column:
+    parsed = F.try_variant_get(doc, path.replace("$", "$[0]", 1), "string")
+    return F.trim(F.when(doc.isNotNull(), parsed).otherwise(F.get_json_object(_col(blob), path)))
 
 
-def epoch_field(doc: Column, path: str) -> Column:
-    """Integer epoch seconds at ``path`` as a TIMESTAMP; NULL unless the leaf is a whole number."""
-    text = F.trim(_leaf_text(doc, path))
+def epoch_field(blob: Column | str, doc: Column, path: str) -> Column:
+    """Epoch seconds at ``path`` as a TIMESTAMP; NULL unless the leaf is a whole number that a TIMESTAMP can hold."""
+    text = _leaf_text(blob, doc, path)
     whole = F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
-    return epoch_to_instant(whole)
+    return epoch_to_instant(F.when(whole.between(FIRST_SECOND, LAST_SECOND), whole))
 
 
-def number_field(doc: Column, path: str) -> Column:
-    """Double at ``path``, accepting numeric text; NULL for anything non-numeric."""
-    value = F.trim(_leaf_text(doc, path)).try_cast("double")
-    return F.nanvl(value, F.lit(None).cast("double"))
+def number_field(blob: Column | str, doc: Column, path: str) -> Column:
+    """Double at ``path``, accepting text that is a decimal number; NULL for anything else."""
+    text = _leaf_text(blob, doc, path)
+    value = F.when(text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)

@@ -53,14 +53,22 @@ def is_on_grid(ts: Column | str) -> Column:
 
 
 def utc_wall_clock(ts: Column | str) -> Column:
-    """The instant as a UTC wall clock without zone (TIMESTAMP_NTZ)."""
-    return F.convert_timezone(None, F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    """The instant as a UTC wall clock without zone (TIMESTAMP_NTZ).
+
+    It is counted from 1970, since a cast would go through the session's wall
+    clock, which repeats an hour when daylight saving time ends.
+    """
+    micros = F.unix_micros(_col(ts))
+    day = F.lit(86_400_000_000)
+    start = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(micros / day).cast("int")).cast("timestamp_ntz")
+    seconds = F.pmod(micros, day).cast("decimal(18,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    return start + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
 def local_wall_clock(ts: Column | str, zone: Column | str) -> Column:
     """The instant as a wall clock (TIMESTAMP_NTZ) in the given IANA zone, DST included."""
     z = F.col(zone) if isinstance(zone, str) else zone
-    return F.convert_timezone(None, z, _col(ts).cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), z, utc_wall_clock(ts))
 
 
 def local_hour(ts: Column | str, zone: Column | str) -> Column:
@@ -70,12 +78,14 @@ def local_hour(ts: Column | str, zone: Column | str) -> Column:
 
 def utc_offset_seconds(ts: Column | str, zone: Column | str) -> Column:
     """Offset of the zone from UTC at that instant, in seconds (east positive)."""
-    return F.timestamp_diff("SECOND", utc_wall_clock(ts), local_wall_clock(ts, zone))
+    here, there = local_wall_clock(ts, zone), utc_wall_clock(ts)
+    clock = lambda t: F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    return (F.datediff(here.cast("date"), there.cast("date")) * 86400 + clock(here) - clock(there)).cast("bigint")
 
 
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar day of an instant, for day partitioning."""
-    return F.to_date(utc_wall_clock(ts))
+    return utc_wall_clock(ts).cast("date")
 
 
 def format_offset(seconds: Column | str) -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skywatts.functions import telemetry as tj
-from skywatts.session import spread_small_input
 
 READING_COLUMNS = ["production_time", "production_watts", "consumption_time", "consumption_watts"]
 
@@ -28,16 +27,18 @@ def parse_telemetry(raw: DataFrame) -> DataFrame:
     the filter, which would parse a document once per predicate, but it
     never pushes a filter on generated columns below the generator.
     """
-    with_doc = spread_small_input(raw).withColumn("_doc", tj.parse_document("blob"))
+    with_doc = raw.withColumn("_doc", tj.parse_document("blob"))
     doc = F.col("_doc")
+    well_formed = tj.is_object_document("blob", doc)
     fields = F.struct(
-        tj.is_object_document("blob", doc).alias("well_formed"),
-        tj.epoch_field(doc, tj.PRODUCTION_TIME_PATH).alias("production_time"),
-        tj.number_field(doc, tj.PRODUCTION_WATTS_PATH).alias("production_watts"),
-        tj.epoch_field(doc, tj.CONSUMPTION_TIME_PATH).alias("consumption_time"),
-        tj.number_field(doc, tj.CONSUMPTION_WATTS_PATH).alias("consumption_watts"),
+        well_formed.alias("well_formed"),
+        tj.epoch_field("blob", doc, tj.PRODUCTION_TIME_PATH).alias("production_time"),
+        tj.number_field("blob", doc, tj.PRODUCTION_WATTS_PATH).alias("production_watts"),
+        tj.epoch_field("blob", doc, tj.CONSUMPTION_TIME_PATH).alias("consumption_time"),
+        tj.number_field("blob", doc, tj.CONSUMPTION_WATTS_PATH).alias("consumption_watts"),
     )
-    return with_doc.select(*[c for c in raw.columns], F.inline(F.array(fields)))
+    parsed = with_doc.select(*raw.columns, F.inline(F.array(fields)))
+    return parsed.withColumns({c: F.when(F.col("well_formed"), F.col(c)) for c in READING_COLUMNS})
 
 
 def telemetry_readings(raw: DataFrame) -> DataFrame:

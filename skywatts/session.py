@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 # Largest method, in bytes of bytecode, that the HotSpot JIT compiles; larger
-# methods run in the bytecode interpreter.
+# methods run in the bytecode interpreter.  With this limit Spark splits a stage
+# of long arithmetic, such as the Moon's periodic series, into small methods.
 JIT_METHOD_LIMIT = 8000
 
 
@@ -39,21 +40,6 @@ def build_session(master: str = "local[*]", app_name: str = "skywatts", shuffle_
     return spark
 
 
-def keep_generated_methods_compilable(spark: SparkSession) -> None:
-    """Let whole-stage code generation step back where its method would be too large to JIT.
-
-    A stage of long arithmetic, such as the Moon's periodic series, becomes
-    one generated method beyond HotSpot's compile limit and then runs about
-    ten times slower in the interpreter.  With ``hugeMethodLimit`` at that
-    limit Spark generates code per operator for such a stage instead, which
-    splits expressions into small compiled methods; other stages are
-    unaffected.  The limit is only ever lowered.
-    """
-    current = int(spark.conf.get("spark.sql.codegen.hugeMethodLimit", "65535"))
-    if current > JIT_METHOD_LIMIT:
-        spark.conf.set("spark.sql.codegen.hugeMethodLimit", str(JIT_METHOD_LIMIT))
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, creating a local one only for a local session with none configured.
 
@@ -79,11 +65,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/skywatts/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Filesystem path of a ``file:`` URI (other schemes are returned unchanged)."""
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists, through Hadoop's filesystem API so any scheme works."""
     jvm = spark.sparkContext._jvm
@@ -156,24 +137,3 @@ class TemporaryTables:
 def _remove_at_exit(spark: SparkSession, path: str) -> None:
     if spark.sparkContext._jsc is not None:
         remove_own_folder(spark, path)
-
-
-def is_local_dir(path: str) -> bool:
-    return os.path.isdir(local_path(path))
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    A small table stored as one Parquet row group is read by one task; before
-    CPU-heavy per-row work such as JSON parsing, a round-robin repartition
-    lets every core take part.  Inputs already split into at least that many
-    partitions, as any large table is, are returned unchanged, so the extra
-    shuffle only ever moves small data.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -39,20 +39,24 @@ WEATHER_CSV_SCHEMA = StructType(
 )
 
 # Text forms of times in the exports.
-WALL_CLOCK_PATTERN = "yyyy-MM-dd HH:mm:ss"
 OFFSET_TIME_PATTERN = "yyyy-MM-dd HH:mm:ssXXX"
 FRACTION_OFFSET_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"
 
 
+def _wall_text(wall: Column) -> Column:
+    """A wall clock to the second.  Unlike a format pattern, the cast doesn't look for it in the session's zone."""
+    return F.substring(wall.cast("string"), 1, len("yyyy-MM-dd HH:mm:ss"))
+
+
 def local_time_text(ts: Column, zone: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss+hh:mm`` on the zone's wall clock."""
-    wall = F.date_format(local_wall_clock(ts, zone), WALL_CLOCK_PATTERN)
+    wall = _wall_text(local_wall_clock(ts, zone))
     return F.concat(wall, format_offset(utc_offset_seconds(ts, zone)))
 
 
 def utc_time_text(ts: Column) -> Column:
     """UTC wall clock with the fraction of a second (trailing zeros dropped) and ``+00:00``."""
-    wall = F.date_format(utc_wall_clock(ts), WALL_CLOCK_PATTERN)
+    wall = _wall_text(utc_wall_clock(ts))
     micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
     fraction = F.when(micros > 0, F.concat(F.lit("."), F.regexp_replace(F.lpad(micros.cast("string"), 6, "0"), "0+$", "")))
     return F.concat(wall, F.coalesce(fraction, F.lit("")), F.lit("+00:00"))
