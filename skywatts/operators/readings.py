@@ -41,6 +41,11 @@ def parse_telemetry(raw: DataFrame) -> DataFrame:
     return parsed.withColumns({c: F.when(F.col("well_formed"), F.col(c)) for c in READING_COLUMNS})
 
 
+def with_rejected_text_only(parsed: DataFrame) -> DataFrame:
+    """Parsed rows with the text of malformed documents only, for storing them without a copy of every document."""
+    return parsed.withColumn("blob", F.when(~F.col("well_formed"), F.col("blob")))
+
+
 def telemetry_readings(raw: DataFrame) -> DataFrame:
     """Parsed readings of well-formed documents, one row per raw row."""
     parsed = parse_telemetry(raw)

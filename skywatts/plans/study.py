@@ -4,8 +4,8 @@ All reports start from the astronomy rows: grid buckets joined to the Sun
 and Moon rows stored at exactly their label (repeats multiply), over the
 whole time range.  Midnight rows are those whose label falls in hour 23 or 0
 on the site's own wall clock.  The grid is computed from raw telemetry in
-the same plan and the astronomy rows are materialized once, so each raw
-document is parsed once per report.
+the same plan unless a report is given a stored one.  Rows are stored on the way only
+where a report reads them more than once.
 """
 
 from __future__ import annotations
@@ -34,110 +34,114 @@ DESCRIBED_COLUMNS = [
 ]
 
 
-def astronomy_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Grid buckets with the Sun and Moon rows stored at exactly their label.
+def _grid(spark: SparkSession, folder: str, grid: DataFrame | None) -> DataFrame:
+    return grid if grid is not None else production_grid_from_raw(tables.raw_blobs(spark, folder))
+
+
+def _with_sky(spark: SparkSession, folder: str, grid: DataFrame) -> DataFrame:
+    return astronomy(grid, tables.sun_positions(spark, folder), tables.moon_positions(spark, folder))
 
-    The rows are materialized once: most reports read them more than once
-    (a per-site threshold or range joined back to the rows), and the raw
-    documents behind them should be parsed only once.
-    """
-    grid = production_grid_from_raw(tables.raw_blobs(spark, folder))
-    return materialize(astronomy(grid, tables.sun_positions(spark, folder), tables.moon_positions(spark, folder)))
 
+def astronomy_rows(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    """Grid buckets with the Sun and Moon rows stored at exactly their label."""
+    return _with_sky(spark, folder, _grid(spark, folder, grid))
 
-def midnights(spark: SparkSession, folder: str) -> DataFrame:
-    """Midnight astronomy rows with ``local_hour``."""
-    return co.midnight_rows(astronomy_rows(spark, folder), tables.sites(spark, folder))
 
+def midnights(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    """Midnight astronomy rows with ``local_hour``; the grid is cut to midnight before the joins."""
+    sites = tables.sites(spark, folder)
+    at_midnight = co.midnight_rows(_grid(spark, folder, grid), sites).drop("local_hour")
+    return co.with_local_hour(_with_sky(spark, folder, at_midnight), sites)
 
-def midnight_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    return co.horizon_cohorts(midnights(spark, folder).drop("local_hour"))
 
+def midnight_cohorts(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    return co.horizon_cohorts(midnights(spark, folder, grid).drop("local_hour"))
 
-def moon_horizon_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return co.with_moon_degrees(astronomy_rows(spark, folder))
 
+def moon_horizon_flags(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    return co.with_moon_degrees(astronomy_rows(spark, folder, grid))
 
-def midnight_astronomy(spark: SparkSession, folder: str) -> DataFrame:
-    return midnights(spark, folder).select(*ASTRONOMY_COLUMNS, F.col("local_hour").cast("int"))
 
+def midnight_astronomy(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    return midnights(spark, folder, grid).select(*ASTRONOMY_COLUMNS, F.col("local_hour").cast("int"))
 
-def bright_moon_midnights(spark: SparkSession, folder: str) -> DataFrame:
-    return co.bright_moon(midnights(spark, folder)).select(*ASTRONOMY_COLUMNS)
 
+def bright_moon_midnights(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    return co.bright_moon(midnights(spark, folder, grid)).select(*ASTRONOMY_COLUMNS)
 
-def dark_moon_midnights(spark: SparkSession, folder: str) -> DataFrame:
-    return co.dark_moon(midnights(spark, folder)).select(*ASTRONOMY_COLUMNS)
 
+def dark_moon_midnights(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    return co.dark_moon(midnights(spark, folder, grid)).select(*ASTRONOMY_COLUMNS)
 
-def horizon_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    return midnight_cohorts(spark, folder).select(*ASTRONOMY_COLUMNS, "cohort")
 
+def horizon_cohorts(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    return midnight_cohorts(spark, folder, grid).select(*ASTRONOMY_COLUMNS, "cohort")
 
-def sample_astronomy(spark: SparkSession, folder: str, n: int = 5, seed: int = 0) -> DataFrame:
-    return stats.sample_rows(astronomy_rows(spark, folder), n, seed)
 
+def sample_astronomy(spark: SparkSession, folder: str, n: int = 5, seed: int = 0, grid: DataFrame | None = None) -> DataFrame:
+    return stats.sample_rows(astronomy_rows(spark, folder, grid), n, seed)
 
-def mean_watts_by_horizon(spark: SparkSession, folder: str) -> DataFrame:
-    flagged = midnights(spark, folder).withColumn("moon_below_horizon", co.below_horizon("moon_altitude"))
+
+def mean_watts_by_horizon(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    flagged = midnights(spark, folder, grid).withColumn("moon_below_horizon", co.below_horizon("moon_altitude"))
     return stats.mean_by_horizon(flagged)
 
 
-def cohort_centres(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.cohort_centres(midnight_cohorts(spark, folder))
+def cohort_centres(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    return stats.cohort_centres(midnight_cohorts(spark, folder, grid))
 
 
-def cohort_medians_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.cohort_centres(midnight_cohorts(spark, folder), approx=True)
+def cohort_medians_approx(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    return stats.cohort_centres(midnight_cohorts(spark, folder, grid), approx=True)
 
 
-def moon_impact(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.moon_impact(midnight_cohorts(spark, folder))
+def moon_impact(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    return stats.moon_impact(midnight_cohorts(spark, folder, grid))
 
 
-def moon_impact_per_kw(spark: SparkSession, folder: str) -> DataFrame:
+def moon_impact_per_kw(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
     """The midnight Moon impact per kW of panel capacity, to compare sites of different sizes."""
-    return energy.impact_per_kw(stats.moon_impact(midnight_cohorts(spark, folder)), tables.sites(spark, folder))
+    return energy.impact_per_kw(stats.moon_impact(midnight_cohorts(spark, folder, grid)), tables.sites(spark, folder))
 
 
-def top_percent_up(spark: SparkSession, folder: str) -> DataFrame:
-    c = midnight_cohorts(spark, folder)
+def top_percent_up(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    c = materialize(midnight_cohorts(spark, folder, grid))
     up = c.where(F.col("cohort") == "up")
     return stats.top_percent(up, up, ASTRONOMY_COLUMNS)
 
 
-def top_percent_down(spark: SparkSession, folder: str) -> DataFrame:
+def top_percent_down(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
     """Moon-down extremes with k taken from the Moon-up count, as the original study did."""
-    c = midnight_cohorts(spark, folder)
+    c = materialize(midnight_cohorts(spark, folder, grid))
     return stats.top_percent(c.where(F.col("cohort") == "down"), c.where(F.col("cohort") == "up"), ASTRONOMY_COLUMNS)
 
 
-def top_percent_up_approx(spark: SparkSession, folder: str) -> DataFrame:
-    c = midnight_cohorts(spark, folder)
+def top_percent_up_approx(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    c = materialize(midnight_cohorts(spark, folder, grid))
     return stats.top_percent_approx(c.where(F.col("cohort") == "up"), ASTRONOMY_COLUMNS)
 
 
-def describe_astronomy(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.describe(co.with_moon_degrees(astronomy_rows(spark, folder)), DESCRIBED_COLUMNS)
+def describe_astronomy(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    return stats.describe(co.with_moon_degrees(astronomy_rows(spark, folder, grid)), DESCRIBED_COLUMNS)
 
 
-def describe_astronomy_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.describe(co.with_moon_degrees(astronomy_rows(spark, folder)), DESCRIBED_COLUMNS, approx=True)
+def describe_astronomy_approx(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    return stats.describe(co.with_moon_degrees(astronomy_rows(spark, folder, grid)), DESCRIBED_COLUMNS, approx=True)
 
 
-def describe_bright_moon(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.describe(co.with_moon_degrees(co.bright_moon(midnights(spark, folder))), DESCRIBED_COLUMNS)
+def describe_bright_moon(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    return stats.describe(co.with_moon_degrees(co.bright_moon(midnights(spark, folder, grid))), DESCRIBED_COLUMNS)
 
 
-def watts_correlations_by_horizon(spark: SparkSession, folder: str) -> DataFrame:
-    rows = co.with_moon_degrees(midnight_cohorts(spark, folder)).withColumnRenamed("cohort", "subset")
+def watts_correlations_by_horizon(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    rows = co.with_moon_degrees(midnight_cohorts(spark, folder, grid)).withColumnRenamed("cohort", "subset")
     return stats.correlations(
         rows, ["watts", "moon_altitude_degrees", "moon_phase", "moon_azimuth_degrees"], subset_col="subset"
     )
 
 
-def altitude_correlation_bright_dark(spark: SparkSession, folder: str) -> DataFrame:
-    rows = co.with_moon_degrees(midnights(spark, folder))
+def altitude_correlation_bright_dark(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    rows = co.with_moon_degrees(midnights(spark, folder, grid))
     phase = co.clean("moon_phase")
     tagged = rows.withColumn(
         "subset", F.explode(stats.subset_tags({"bright": phase > co.BRIGHT_PHASE, "dark": phase < co.DARK_PHASE}))
@@ -145,29 +149,29 @@ def altitude_correlation_bright_dark(spark: SparkSession, folder: str) -> DataFr
     return stats.correlations(tagged, ["watts", "moon_altitude_degrees"], subset_col="subset")
 
 
-def horizon_t_test(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.t_test(midnight_cohorts(spark, folder))
+def horizon_t_test(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    return stats.t_test(midnight_cohorts(spark, folder, grid))
 
 
-def horizon_mann_whitney(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.mann_whitney(midnight_cohorts(spark, folder))
+def horizon_mann_whitney(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    return stats.mann_whitney(materialize(midnight_cohorts(spark, folder, grid)))
 
 
-def midnight_watts_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.histogram(midnights(spark, folder), "watts", 100)
+def midnight_watts_histogram(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    return stats.histogram(materialize(midnights(spark, folder, grid)), "watts", 100)
 
 
-def cohort_watts_density(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.density(midnight_cohorts(spark, folder), "watts", 200)
+def cohort_watts_density(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    return stats.density(materialize(midnight_cohorts(spark, folder, grid)), "watts", 200)
 
 
-def watts_phase_cells(spark: SparkSession, folder: str) -> DataFrame:
-    rows = midnights(spark, folder)
+def watts_phase_cells(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    rows = midnights(spark, folder, grid)
     return stats.cells(rows, F.col("moon_phase"), 5.0, stats.rounded("watts"), 10.0)
 
 
-def watts_altitude_cells(spark: SparkSession, folder: str) -> DataFrame:
-    rows = co.with_moon_degrees(midnights(spark, folder))
+def watts_altitude_cells(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    rows = co.with_moon_degrees(midnights(spark, folder, grid))
     phase = co.clean("moon_phase")
     subsets = {
         "up": ~co.below_horizon("moon_altitude"),
@@ -177,9 +181,13 @@ def watts_altitude_cells(spark: SparkSession, folder: str) -> DataFrame:
     return stats.cells(rows, F.col("moon_altitude_degrees"), 5.0, stats.rounded("watts"), 10.0, subsets=subsets)
 
 
-def moon_sky_map(spark: SparkSession, folder: str) -> DataFrame:
+def moon_sky_map(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
     """Mean watts over Moon azimuth and altitude cells, for all rows and the midnight cohorts."""
-    rows = co.with_local_hour(co.with_moon_degrees(astronomy_rows(spark, folder)), tables.sites(spark, folder))
+    rows = co.with_local_hour(co.with_moon_degrees(astronomy_rows(spark, folder, grid)), tables.sites(spark, folder))
+    return _sky_cells(rows)
+
+
+def _sky_cells(rows: DataFrame) -> DataFrame:
     midnight = F.col("local_hour").isin(*co.MIDNIGHT_HOURS)
     down = co.below_horizon("moon_altitude")
     subsets = {"all": F.lit(True), "down": midnight & down, "up": midnight & ~down}
@@ -195,8 +203,8 @@ def moon_sky_map(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def phase_watts_altitude_map(spark: SparkSession, folder: str) -> DataFrame:
-    rows = co.with_moon_degrees(midnights(spark, folder))
+def phase_watts_altitude_map(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    rows = co.with_moon_degrees(midnights(spark, folder, grid))
     return stats.cells(
         rows,
         F.col("moon_phase"),
@@ -208,13 +216,13 @@ def phase_watts_altitude_map(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def midnight_moon_report(spark: SparkSession, folder: str) -> DataFrame:
+def midnight_moon_report(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
     """Midnight production with the Moon up against down, Moon positions computed for every bucket.
 
     Stored Moon rows are not used: each grid bucket gets the Moon seen from
     its site, so no bucket is lost to the backfill backlog.
     """
-    grid = production_grid_from_raw(tables.raw_blobs(spark, folder))
+    grid = _grid(spark, folder, grid)
     site_rows = tables.sites(spark, folder)
     located = grid.join(site_rows.select("site_id", "latitude", "longitude", "zone"), "site_id", "inner")
     located = located.where(co.local_hour("when_recorded_rounded", "zone").isin(*co.MIDNIGHT_HOURS))
@@ -234,15 +242,18 @@ def midnight_moon_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def moon_study_notebook(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole midnight analysis as one long table of (site_id, section, item, value).
+def moon_study_notebook(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    """The whole analysis as one long table of (site_id, section, item, value).
 
-    The astronomy rows are materialized once, and every section is an
-    aggregate over them: summaries, cohort centres, Moon impact, both tests,
-    correlations, and the sizes of the top-percent lists and sky maps.
+    The astronomy rows are stored once, and every section is an aggregate over them:
+    summaries of all, midnight, bright and dark Moon rows, cohort centres, Moon impact, both tests,
+    correlations, the sizes of the top-percent lists, and the cells of the sky map.
     """
-    base = materialize(co.with_moon_degrees(midnights(spark, folder).drop("local_hour")))
+    rows = co.with_local_hour(co.with_moon_degrees(astronomy_rows(spark, folder, grid)), tables.sites(spark, folder))
+    rows = materialize(rows)
+    base = rows.where(F.col("local_hour").isin(*co.MIDNIGHT_HOURS)).drop("local_hour")
     cohorts = co.horizon_cohorts(base)
+    cells = _sky_cells(rows)
 
     def long(df: DataFrame, section: str, item_cols: list[str], value_cols: list[str]) -> DataFrame:
         item = F.concat_ws(":", *[F.col(c).cast("string") for c in item_cols]) if item_cols else F.lit("")
@@ -252,6 +263,10 @@ def moon_study_notebook(spark: SparkSession, folder: str) -> DataFrame:
         return df.select("site_id", F.lit(section).alias("section"), F.inline(pairs))
 
     parts = [
+        long(stats.describe(rows, DESCRIBED_COLUMNS), "describe_all", ["column_name"], stats.DESCRIBE_STATS),
+        long(stats.describe(co.bright_moon(base), DESCRIBED_COLUMNS), "describe_bright", ["column_name"], stats.DESCRIBE_STATS),
+        long(stats.describe(co.dark_moon(base), DESCRIBED_COLUMNS), "describe_dark", ["column_name"], stats.DESCRIBE_STATS),
+        long(cells, "sky_map", [c for c in cells.columns if c not in ("site_id", "mean_watts")], ["mean_watts"]),
         long(stats.describe(base, DESCRIBED_COLUMNS), "describe", ["column_name"], stats.DESCRIBE_STATS),
         long(stats.cohort_centres(cohorts), "cohort_centres", ["cohort"], ["rows", "mean_watts", "median_watts"]),
         long(stats.moon_impact(cohorts), "moon_impact", [], ["moon_impact"]),

@@ -88,12 +88,14 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     checkpoint recomputes its input a second time to write it.  Used where
     later steps would otherwise recompute an expensive plan, and where a job
     reads a table it is about to append to.  The folder is shared by the
-    cluster, so the table survives the loss of any executor.
+    cluster, so the table survives the loss of any executor.  It is removed when
+    the application ends.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    atexit.register(_remove_at_exit, spark, path)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 class TemporaryTables:

@@ -8,7 +8,7 @@ except the last, which includes ``hi``.  Rows with a NULL time match no range.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,8 @@ def time_range_predicates(column: str, lo: datetime, hi: datetime, ranges: int)
     """WHERE clauses covering [lo, hi] in ``ranges`` disjoint time slices (UTC literals)."""
     if ranges < 1:
         raise ValueError("ranges must be at least 1")
+    if lo >= hi:  # no time or a single one; no row is in a range that ends before it begins
+        ranges = 1
     lo_u, hi_u = lo.astimezone(timezone.utc), hi.astimezone(timezone.utc)
     step = (hi_u - lo_u) / ranges
     edges = [lo_u + step * i for i in range(ranges)] + [hi_u]
@@ -41,9 +43,5 @@ def read_positions_by_range(
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
     """Every row of ``table`` with lo <= when_recorded <= hi, read in ``ranges`` parallel slices."""
-    if hi < lo:
-        hi, lo = lo, hi
-    if hi == lo:
-        hi = lo + timedelta(microseconds=1)
     preds = time_range_predicates("when_recorded", lo, hi, ranges)
     return spark.read.jdbc(url, table, predicates=preds, properties=dict(properties or {}))
