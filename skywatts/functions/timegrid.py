@@ -78,9 +78,13 @@ def local_hour(ts: Column | str, zone: Column | str) -> Column:
 
 def utc_offset_seconds(ts: Column | str, zone: Column | str) -> Column:
     """Offset of the zone from UTC at that instant, in seconds (east positive)."""
-    here, there = local_wall_clock(ts, zone), utc_wall_clock(ts)
+    return seconds_between(utc_wall_clock(ts), local_wall_clock(ts, zone))
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from one wall clock to another, whatever the session's zone does in between."""
     clock = lambda t: F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
-    return (F.datediff(here.cast("date"), there.cast("date")) * 86400 + clock(here) - clock(there)).cast("bigint")
+    return (F.datediff(end.cast("date"), start.cast("date")) * 86400 + clock(end) - clock(start)).cast("bigint")
 
 
 def utc_day(ts: Column | str) -> Column:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skywatts.functions.timegrid import BUCKET_SECONDS, local_wall_clock
+from skywatts.functions.timegrid import BUCKET_SECONDS, bucket_label, local_wall_clock, seconds_between
 from skywatts.operators.cohorts import clean
 from skywatts.operators.grid import LABEL
 
@@ -54,7 +54,7 @@ def daily_capacity_factor(grid: DataFrame, sites: DataFrame) -> DataFrame:
     )
     start = _utc_of_local_midnight(F.col("day"), F.col("zone"))
     end = _utc_of_local_midnight(F.date_add(F.col("day"), 1), F.col("zone"))
-    hours = F.timestamp_diff("SECOND", start, end) / 3600.0
+    hours = seconds_between(start, end) / 3600.0
     cap = clean("capacity_kw")
     return per_day.withColumn("day_hours", hours).select(
         "site_id",
@@ -81,3 +81,27 @@ def impact_per_kw(impact: DataFrame, sites: DataFrame) -> DataFrame:
         "moon_impact",
         F.when(cap > 0, F.col("moon_impact") / cap).alias("moon_impact_per_kw"),
     )
+
+
+def daily_balance(readings: DataFrame, sites: DataFrame) -> DataFrame:
+    """Energy produced, consumed, fed into the mains and drawn from it, per site and local day.
+
+    ``readings`` has production and consumption times and watts.  Both are averaged on the
+    five-minute grid, and only buckets with both count; gaps are not filled.
+    """
+    both = F.array(
+        *(F.struct(F.col(f"{k}_time").alias("time"), F.col(f"{k}_watts").alias("watts"), F.lit(k).alias("kind")) for k in ("production", "consumption"))
+    )
+    each = readings.select("site_id", F.inline(both)).where(F.col("time").isNotNull())
+    mean = lambda kind: F.avg(F.when(F.col("kind") == kind, F.col("watts")))
+    grid = each.groupBy("site_id", bucket_label("time").alias(LABEL)).agg(mean("production").alias("p"), mean("consumption").alias("c"))
+    grid = grid.where("p is not null and c is not null").join(sites.select("site_id", "zone"), "site_id")
+    kwh = lambda watts: F.sum(watts) / BUCKETS_PER_HOUR / 1000.0
+    over = F.col("p") - F.col("c")
+    return grid.groupBy("site_id", F.to_date(local_wall_clock(LABEL, "zone")).alias("local_day")).agg(
+        F.count("*").alias("buckets"),
+        kwh(F.col("p")).alias("produced_kwh"),
+        kwh(F.col("c")).alias("consumed_kwh"),
+        kwh(F.greatest(over, F.lit(0.0))).alias("exported_kwh"),
+        kwh(F.greatest(-over, F.lit(0.0))).alias("imported_kwh"),
+    )

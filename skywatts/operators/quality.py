@@ -9,7 +9,7 @@ number of copies shrinks to one row per distinct value early.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skywatts.functions.timegrid import bucket_label, is_on_grid
@@ -59,3 +59,20 @@ def moon_position_anomalies(moon: DataFrame) -> DataFrame:
         "repeated_rows",
         F.coalesce(F.col("crowded_buckets"), F.lit(0)).cast("bigint").alias("crowded_buckets"),
     )
+
+
+def outages(times: DataFrame, newest: Column, min_gap: int = 3600) -> DataFrame:
+    """When each source of each site stopped for more than ``min_gap`` seconds, and until when.
+
+    ``times`` has ``site_id``, ``source`` and ``time``; ``newest`` is the moment up to which an outage
+    that still lasts is counted.  Times are first reduced to the earliest and latest in slots of
+    ``min_gap``, within which no outage fits, so a busy site leaves no more rows than there are slots.
+    """
+    slot = F.floor(F.unix_micros("time") / (min_gap * 1_000_000))
+    slots = times.where(F.col("time").isNotNull()).groupBy("site_id", "source", slot.alias("slot"))
+    slots = slots.agg(F.min("time").alias("first"), F.max("time").alias("outage_start"))
+    following = F.lead("first").over(Window.partitionBy("site_id", "source").orderBy("slot"))
+    found = slots.withColumn("outage_end", following)
+    micros = F.unix_micros(F.coalesce("outage_end", newest)) - F.unix_micros("outage_start")
+    found = found.withColumn("micros", micros).where(F.col("micros") > min_gap * 1_000_000)
+    return found.select("site_id", "source", "outage_start", "outage_end", F.floor(F.col("micros") / 1_000_000).cast("bigint").alias("seconds"))

@@ -17,8 +17,9 @@ from skywatts.operators import cohorts as co
 from skywatts.operators import energy
 from skywatts.operators import stats
 from skywatts.operators.align import ASTRONOMY_COLUMNS, astronomy
-from skywatts.operators.grid import production_grid_from_raw
+from skywatts.operators.grid import LABEL, production_grid_from_raw
 from skywatts.operators.moon import with_moon_position
+from skywatts.operators.weather import clouds_at
 from skywatts.session import materialize
 from skywatts.sources import tables
 
@@ -296,3 +297,22 @@ def moon_study_notebook(spark: SparkSession, folder: str, grid: DataFrame | None
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def moon_effect_by_cloud(spark: SparkSession, folder: str, grid: DataFrame | None = None, max_age: int = 3600) -> DataFrame:
+    """Midnight watts with the Moon up against down, separately under clear and cloudy skies.
+
+    Up to a quarter of cloud cover is clear; without an observation in the last ``max_age`` seconds the sky is unknown.
+    """
+    cohorts = materialize(midnight_cohorts(spark, folder, grid).select("site_id", LABEL, "cohort", co.clean("watts").alias("watts")))
+    clouds = clouds_at(cohorts.select("site_id", LABEL), tables.weather(spark, folder), max_age)
+    sky = F.when(F.col("clouds") <= 25, "clear").when(F.col("clouds") > 25, "cloudy").otherwise("unknown")
+    rows = cohorts.join(clouds, ["site_id", LABEL], "left").groupBy("site_id", sky.alias("sky"))
+    own = lambda cohort, value: F.when(F.col("cohort") == cohort, value)
+    result = rows.agg(
+        F.count(own("up", F.lit(1))).alias("up_rows"),
+        F.count(own("down", F.lit(1))).alias("down_rows"),
+        F.avg(own("up", F.col("watts"))).alias("up_mean_watts"),
+        F.avg(own("down", F.col("watts"))).alias("down_mean_watts"),
+    )
+    return result.withColumn("moon_impact", F.col("up_mean_watts") - F.col("down_mean_watts"))

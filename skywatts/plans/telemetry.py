@@ -120,3 +120,17 @@ def moon_position_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def site_capacity_factor(spark: SparkSession, folder: str) -> DataFrame:
     """Per site and local day: kWh from the production grid, coverage and capacity factor."""
     return energy.daily_capacity_factor(_grid(spark, folder), tables.sites(spark, folder))
+
+
+def energy_balance_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site and local day: kWh produced, consumed, exported to the mains and imported."""
+    return energy.daily_balance(readings.telemetry_readings(tables.raw_blobs(spark, folder)), tables.sites(spark, folder))
+
+
+def collection_outages(spark: SparkSession, folder: str, min_gap: int = 3600) -> DataFrame:
+    """When production readings or weather fetches of a site stopped coming, and for how long."""
+    raw = tables.raw_blobs(spark, folder)
+    times = readings.telemetry_readings(raw).select("site_id", F.lit("production").alias("source"), F.col("production_time").alias("time"))
+    fetches = tables.weather(spark, folder).select("site_id", F.lit("weather").alias("source"), F.col("when_recorded").alias("time"))
+    newest = raw.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    return quality.outages(times.union(fetches), F.timestamp_micros(F.lit(newest)), min_gap)
