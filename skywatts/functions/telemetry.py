@@ -49,27 +49,27 @@ def is_object_document(blob: Column | str, doc: Column) -> Column:
 
     Text after the object, further objects, arrays and scalars are all rejected.
     """
-    kind = lambda path: F.schema_of_variant(F.try_variant_get(doc, path, "variant"))
-    single = kind("$[0]").startswith("OBJECT") & (F.try_variant_get(doc, "$[1]", "string") == "1") & kind("$[2]").isNull()
+    starts = F.btrim(_col(blob), F.lit(" \t\r\n")).startswith("{")
+    ends = (F.try_variant_get(doc, "$[1]", "string") == "1") & F.try_variant_get(doc, "$[2]", "variant").isNull()
+    single = starts & ends
     again = F.from_json(_listed(blob), "array<string>")
     repeated = (F.size(again) == 2) & F.get(again, F.lit(0)).startswith("{") & (F.get(again, F.lit(1)) == "1")
     return F.coalesce(F.when(doc.isNotNull(), single).otherwise(repeated), F.lit(False))
 
 
-def _leaf_text(blob: Column | str, doc: Column, path: str) -> Column:
+def leaf_text(blob: Column | str, doc: Column, path: str) -> Column:
+    """The value at ``path`` as text without spaces around it."""
     parsed = F.try_variant_get(doc, path.replace("$", "$[0]", 1), "string")
     return F.trim(F.when(doc.isNotNull(), parsed).otherwise(F.get_json_object(_col(blob), path)))
 
 
-def epoch_field(blob: Column | str, doc: Column, path: str) -> Column:
-    """Epoch seconds at ``path`` as a TIMESTAMP; NULL unless the leaf is a whole number that a TIMESTAMP can hold."""
-    text = _leaf_text(blob, doc, path)
+def epoch_value(text: Column) -> Column:
+    """Text of epoch seconds as a TIMESTAMP; NULL unless it is a whole number that a TIMESTAMP can hold."""
     whole = F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
     return epoch_to_instant(F.when(whole.between(FIRST_SECOND, LAST_SECOND), whole))
 
 
-def number_field(blob: Column | str, doc: Column, path: str) -> Column:
-    """Double at ``path``, accepting text that is a decimal number; NULL for anything else."""
-    text = _leaf_text(blob, doc, path)
+def number_value(text: Column) -> Column:
+    """Text of a decimal number as a double; NULL for anything else."""
     value = F.when(text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
     return F.when(F.abs(value) < float("inf"), value)

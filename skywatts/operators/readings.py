@@ -21,24 +21,21 @@ def parse_telemetry(raw: DataFrame) -> DataFrame:
     Repeated rows each give a row; nothing is deduplicated.  The reading
     fields are NULL for malformed documents.
 
-    Each document is parsed exactly once.  The fields are produced by a
+    Each document is parsed exactly once.  The texts of the fields are produced by a
     generator (``inline`` of a one-element array): the optimizer pushes
     filters through projections by copying the projected expression into
     the filter, which would parse a document once per predicate, but it
     never pushes a filter on generated columns below the generator.
     """
-    with_doc = raw.withColumn("_doc", tj.parse_document("blob"))
     doc = F.col("_doc")
-    well_formed = tj.is_object_document("blob", doc)
-    fields = F.struct(
-        well_formed.alias("well_formed"),
-        tj.epoch_field("blob", doc, tj.PRODUCTION_TIME_PATH).alias("production_time"),
-        tj.number_field("blob", doc, tj.PRODUCTION_WATTS_PATH).alias("production_watts"),
-        tj.epoch_field("blob", doc, tj.CONSUMPTION_TIME_PATH).alias("consumption_time"),
-        tj.number_field("blob", doc, tj.CONSUMPTION_WATTS_PATH).alias("consumption_watts"),
+    paths = (tj.PRODUCTION_TIME_PATH, tj.PRODUCTION_WATTS_PATH, tj.CONSUMPTION_TIME_PATH, tj.CONSUMPTION_WATTS_PATH)
+    texts = F.struct(
+        tj.is_object_document("blob", doc).alias("well_formed"),
+        *(tj.leaf_text("blob", doc, path).alias(f"_{name}") for name, path in zip(READING_COLUMNS, paths, strict=True)),
     )
-    parsed = with_doc.select(*raw.columns, F.inline(F.array(fields)))
-    return parsed.withColumns({c: F.when(F.col("well_formed"), F.col(c)) for c in READING_COLUMNS})
+    parsed = raw.withColumn("_doc", tj.parse_document("blob")).select(*raw.columns, F.inline(F.array(texts)))
+    value = lambda name: (tj.epoch_value if name.endswith("_time") else tj.number_value)(F.col(f"_{name}"))
+    return parsed.select(*raw.columns, "well_formed", *(F.when(F.col("well_formed"), value(c)).alias(c) for c in READING_COLUMNS))
 
 
 def with_rejected_text_only(parsed: DataFrame) -> DataFrame:
