@@ -9,7 +9,6 @@ laptop or in tests.
 from __future__ import annotations
 
 import atexit
-import os
 import tempfile
 import uuid
 
