@@ -107,7 +107,7 @@ def occurrences(words: np.ndarray, patterns: Patterns) -> tuple[np.ndarray, np.n
 _HIT = "struct<n_words:long,n_hit:long,items:array<string>,starts:array<int>,ends:array<int>>"
 
 
-def _finder(patterns: object, names: list[str]) -> Callable[..., Column]:
+def _finder(patterns: object, names: list[str | None]) -> Callable[..., Column]:
     """Column function: (text, earlier result) to the result with this block's passages added."""
 
     @F.arrow_udf(_HIT)
@@ -123,7 +123,7 @@ def _finder(patterns: object, names: list[str]) -> Callable[..., Column]:
     return find
 
 
-def _passages(words, tables: list[Patterns], names: list[str], before: pa.Array, at: int) -> list[dict]:
+def _passages(words, tables: list[Patterns], names: list[str | None], before: pa.Array, at: int) -> list[dict]:
     counts = np.diff(words.first)
     text = words.text_of()
     hits: dict[int, tuple[list, set]] = {}
@@ -156,11 +156,11 @@ def _passages(words, tables: list[Patterns], names: list[str], before: pa.Array,
                     joined.append([s, e])
             row["starts"], row["ends"] = [s for s, _ in joined], [e for _, e in joined]
             row["n_hit"] = sum(e - s for s, e in joined)
-            row["items"] = sorted({names[i] for i in items} | set(known["items"] if known else ()))
+            row["items"] = sorted({names[i] for i in items if names[i] is not None} | set(known["items"] if known else ()))
     return rows
 
 
-def _item_blocks(items: DataFrame, block_chars: int) -> Iterator[tuple[list[str], list[str]]]:
+def _item_blocks(items: DataFrame, block_chars: int) -> Iterator[tuple[list[str | None], list[str]]]:
     """Names and texts of the items, in blocks of bounded size."""
     names, texts, size = [], [], 0
     for name, text in items.toLocalIterator():
@@ -189,7 +189,8 @@ def benchmark_passages(
     Words are runs of digits, letters and characters beyond ASCII, A-Z in lower
     case.  A passage is any occurrence of ``window`` consecutive words of an item, or of a
     shorter item as a whole.  The struct has ``n_words``, ``n_hit`` (words inside passages),
-    ``items`` (ids of the items with passages, as sorted text; a null id is left out)
+    ``items`` (ids of the items with passages, as sorted text; an item without an id counts in
+    ``n_hit`` but isn't listed)
     and ``starts`` and ``ends`` (word positions of the joined passages).
 
     Null and empty texts have no words; an empty benchmark hits nothing.  All rows and
@@ -202,7 +203,7 @@ def benchmark_passages(
     items = benchmark.select(F.col(item_column).cast("string"), F.coalesce(item_text_column, F.lit("")))
     found = docs.withColumn(result, F.lit(None).cast(_HIT))
     blocks = 0
-    for names, texts in _item_blocks(items.where(F.col(item_column).isNotNull()), block_chars):
+    for names, texts in _item_blocks(items, block_chars):
         found = found.checkpoint() if blocks else found
         patterns = spark.sparkContext.broadcast(build_patterns(pa.array(texts, pa.string()), window))
         found = found.withColumn(result, _finder(patterns, names)(text_column, result))
