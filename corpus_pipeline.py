@@ -30,8 +30,9 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that fail the quality rules."""
-    return _only(docs, quality_rules.quality_rules(docs).where("not kept"), "left_anti")
+    """Drops documents that fail the quality rules, and boilerplate lines from the others."""
+    judged = quality_rules.judge_documents(docs, result="_quality").where("_quality.kept")
+    return judged.withColumn("text", F.col("_quality.clean_text")).drop("_quality")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -76,7 +76,7 @@ def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ruled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and verdict of the quality rules for each document."""
+    """Counts and verdict of the quality rules for each document, and its text without boilerplate."""
     result = rules.quality_rules(read_table(spark, folder, "documents", ["doc_id", "text", "source"]))
     return result.drop("text_print")
 

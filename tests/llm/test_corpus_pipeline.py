@@ -33,6 +33,14 @@ def test_clean_documents_stay_once(spark, folder):
     assert all(r.round_trip and r.n_tokens == len(r.token_ids) > 0 for r in found)
 
 
+def test_boilerplate_does_not_reach_later_stages(spark, folder):
+    texts = [prose(random.Random(k), 50).replace("\n", " ") for k in range(30)]
+    docs = spark.createDataFrame([(k, f"{t}\nHome and contact", "a") for k, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in corpus_pipeline.apply_quality_rules(spark, docs, folder).collect()}
+    assert sorted(found) == list(range(30))
+    assert sum(found[k] == texts[k] for k in found) == 29
+
+
 def test_stages_keep_the_columns_and_take_empty_tables(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -35,6 +35,22 @@ def test_common_lines_deplete_documents(spark):
     assert few.where("kept").count() == 1
 
 
+def test_common_lines_are_removed(spark):
+    """Only one text keeps the common lines; a text that has hardly more than these is depleted."""
+    menu = [f"menu entry {k} of this site leads elsewhere" for k in range(30)]
+    own = "these ten words stand in text number {0} and nowhere else{0}"
+    rows = [(k, "\n".join([menu[0].upper(), "", own.format(k), " " + menu[1]]), "a") for k in range(30)]
+    rows += [(100 + k, "\n".join([*menu, f"only six words are own {k}"]), "a") for k in range(30)]
+    found = {r.doc_id: r for r in quality_rules(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()}
+    clean = [k for k in range(30) if found[k].clean_text == "\n" + own.format(k)]
+    assert len(clean) >= 28
+    assert all(found[k].kept and found[k].own_words == 11 for k in clean)
+    depleted = [k for k in range(100, 130) if found[k].clean_text == f"only six words are own {k - 100}"]
+    assert len(depleted) >= 28
+    assert not any(found[k].kept for k in depleted)
+    assert {found[k].own_words for k in depleted} == {6}
+
+
 def test_odd_documents(documents, no_documents):
     assert quality_rules(documents).count() == documents.count()
     assert quality_rules(no_documents).collect() == []
