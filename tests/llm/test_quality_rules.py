@@ -51,6 +51,15 @@ def test_common_lines_are_removed(spark):
     assert {found[k].own_words for k in depleted} == {6}
 
 
+def test_repeated_boilerplate_lines_are_no_own_words(spark):
+    menu = [" ".join(f"entry{k}word{i}" for i in range(6)) for k in range(30)]
+    rows = [(k, "\n".join([*menu[k:], *menu[:k], menu[k]]), "a") for k in range(30)]
+    found = quality_rules(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()
+    assert not any(r.base_failed for r in found)
+    assert sorted(r.own_words for r in found) == [0] * 29 + [186]
+    assert sum(r.kept for r in found) == 1
+
+
 def test_odd_documents(documents, no_documents):
     assert quality_rules(documents).count() == documents.count()
     assert quality_rules(no_documents).collect() == []
