@@ -23,8 +23,10 @@ from skywatts.llm.recurrent_model import END, OTHER, Model
 from skywatts.llm.words import SPACED, find_words, pieces
 from skywatts.session import TemporaryTables
 
-#: Words with broadcast counts (16 bytes each), and those among them that the recurrent model tells apart.
-FREQUENT, VOCABULARY = 1 << 16, 1022
+#: Words with broadcast counts (16 bytes each).
+FREQUENT = 1 << 16
+#: The recurrent model tells those of them apart that training has this often, and so many in any case.
+OFTEN, VOCABULARY = 1000, 1022
 #: Fingerprint of the end of a document.
 END_PRINT = 0
 
@@ -94,35 +96,36 @@ def _trained(texts: DataFrame, known, start: Model) -> Model:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, size = Model(np.ones(1)), 0
         model.__dict__.update(start.__dict__)
+        model.load(start.flat())
         for batch in batches:
             symbols = _symbols(batch.column(0), known.value)
             model.train(symbols)
             size += len(symbols)
         if size:
-            yield _weighted(size, model.flat() * size)
+            yield _weighted(size, model.flat())
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size, total = 0, None
         for batch in batches:
             for n, weights in zip(batch["size"].to_pylist(), batch["weights"], strict=True):
-                own = np.frombuffer(weights.as_buffer(), np.float64)
+                own = n * np.frombuffer(weights.as_buffer(), np.float32).astype(np.float64)
                 size, total = size + n, own + (0 if total is None else total)
         if size:
-            yield _weighted(size, total)
+            yield _weighted(size, total / size)
 
     copies = texts.mapInArrow(train, "size long, weights binary")
-    # As many sums as each of them has copies, so that neither a task nor the driver gets them all.
+    # As many averages as each of them has copies, so that neither a task nor the driver gets them all.
     sums = copies.repartition(max(1, math.isqrt(texts.rdd.getNumPartitions()))).mapInArrow(add, "size long, weights binary")
     size, total = 0, 0
     for n, weights in sums.toLocalIterator():
-        size, total = size + n, total + np.frombuffer(weights, np.float64)
+        size, total = size + n, total + n * np.frombuffer(weights, np.float32).astype(np.float64)
     if size:
         start.load((total / size).astype(np.float32))
     return start
 
 
-def _weighted(size: int, total: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([size]), pa.array([total.astype(np.float64).tobytes()], pa.binary())], ["size", "weights"])
+def _weighted(size: int, weights: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([size]), pa.array([weights.astype(np.float32).tobytes()], pa.binary())], ["size", "weights"])
 
 
 def _scorer(known, model):
@@ -172,10 +175,11 @@ def document_likelihood(docs: DataFrame, training: DataFrame, id_columns: list[s
         train_tokens, types = totals.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         top = _frequent(totals).toPandas().sort_values(["count", "token"], ascending=[False, True])
         words = top[top.token != END_PRINT]
-        symbol = dict(zip(words.token[:VOCABULARY], range(OTHER + 1, VOCABULARY + 2), strict=False)) | {END_PRINT: END}
+        vocabulary = max(VOCABULARY, int((words["count"] >= OFTEN).sum()))
+        symbol = dict(zip(words.token[:vocabulary], range(OTHER + 1, vocabulary + 2), strict=False)) | {END_PRINT: END}
         top = top.sort_values("token")
         known = _Known(top.token.to_numpy(np.int64), top["count"].to_numpy(np.int64), top.token.map(symbol).fillna(OTHER).to_numpy(np.int64))
-        counts = np.bincount(known.symbols, known.counts, minlength=VOCABULARY + 2)
+        counts = np.bincount(known.symbols, known.counts, minlength=vocabulary + 2)
         counts[OTHER] += train_tokens - counts.sum()
         other_tokens, other_types = float(counts[OTHER]), types - int((known.symbols != OTHER).sum())
         shared = spark.sparkContext.broadcast(known)

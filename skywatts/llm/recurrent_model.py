@@ -11,9 +11,11 @@ from __future__ import annotations
 import numpy as np
 
 END, OTHER = 0, 1
-STATE = 16
+STATE = 24
 WINDOW = 32
 LANES = 256
+#: Symbols whose probabilities are computed at once.
+BLOCK = 1 << 15
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -103,7 +105,8 @@ class Model:
                 states.append(h[:n])
                 read.append(x)
                 h = self.step(h[:n], x)[0]
-            found = self.log_likelihood(np.concatenate(states), np.concatenate(read))
+            before, x = np.concatenate(states), np.concatenate(read)
+            found = np.concatenate([self.log_likelihood(before[k : k + BLOCK], x[k : k + BLOCK]) for k in range(0, len(x), BLOCK)])
             who = np.concatenate([np.arange(len(x)) for x in read])
             total[: active[at]] += np.bincount(who, found, minlength=active[at])
             at = to
@@ -121,16 +124,19 @@ class Model:
         steps = len(symbols) // lanes
         stream = symbols[: steps * lanes].reshape(lanes, steps).T
         h = np.zeros((lanes, STATE), np.float32)
-        seen = np.full(self.flat().shape, 1e-3, np.float32)
+        seen = {name: np.full_like(getattr(self, name), 1e-3) for name in self.NAMES}
         updates = 0
         for at in range(0, steps, WINDOW):
-            h, gradient = self._gradient(h, stream[at : at + WINDOW])
-            seen += gradient**2
-            self.load(self.flat() - rate * 5 * gradient / np.sqrt(seen))
+            h, gradients = self._gradient(h, stream[at : at + WINDOW])
+            for name, (rows, gradient) in gradients.items():
+                gradient = np.clip(gradient, -1, 1)
+                seen[name][rows] += gradient**2
+                getattr(self, name)[rows] -= rate * 5 * gradient / np.sqrt(seen[name][rows])
             updates += 1
         return updates
 
-    def _gradient(self, h: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _gradient(self, h: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, dict[str, tuple[object, np.ndarray]]]:
+        """The state after a window, and for each weight the rows that the window touches with their gradients."""
         steps = []
         states = [h]
         for x in window:
@@ -142,17 +148,20 @@ class Model:
         scale = np.float32(1 / window.shape[1])
         group, place = np.divmod(x, self.width)
         error = _errors(self.classes.T @ before.T + self.class_bias[:, None], group, scale)
-        d = {"classes": (error @ before).T, "class_bias": error.sum(axis=1)}
+        d = {"classes": (..., (error @ before).T), "class_bias": (..., error.sum(axis=1))}
         wanted = (self.classes @ error).T
-        d["places"], d["place_bias"] = np.zeros_like(self.places), np.zeros_like(self.place_bias)
+        groups, places, biases = [], [], []
         order = np.argsort(group, kind="stable")
         for own in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
             c = group[own[0]]
             error = _errors(self.places[c].T @ before[own].T + self.place_bias[c][:, None], place[own], scale)
-            d["places"][c], d["place_bias"][c] = (error @ before[own]).T, error.sum(axis=1)
+            groups.append(c)
+            places.append((error @ before[own]).T)
+            biases.append(error.sum(axis=1))
             wanted[own] += (self.places[c] @ error).T
+        d["places"], d["place_bias"] = (groups, np.stack(places)), (groups, np.stack(biases))
         wanted = wanted.reshape(*window.shape, STATE)
-        d["carry"] = np.zeros_like(self.carry)
+        carry = np.zeros_like(self.carry)
         later, reads = np.zeros_like(h), []
         for t in range(len(window) - 1, -1, -1):
             update, reset, new, kept = steps[t]
@@ -162,10 +171,10 @@ class Model:
             to_reset = to_new * kept * reset * (1 - reset)
             reads.append(np.concatenate([to_update, to_reset, to_new], axis=1))
             to_carry = np.concatenate([to_update, to_reset, to_new * reset], axis=1)
-            d["carry"] += states[t].T @ to_carry
+            carry += states[t].T @ to_carry
             later = later * update + to_carry @ self.carry.T + wanted[t]
-        d["read"] = np.zeros_like(self.read)
+        d["carry"] = (..., carry)
         order = np.argsort(x, kind="stable")
         first = np.flatnonzero(np.diff(x[order], prepend=-1))
-        d["read"][x[order][first]] = np.add.reduceat(np.concatenate(reads[::-1])[order], first, axis=0)
-        return h, np.clip(np.concatenate([d[k].ravel() for k in self.NAMES]), -1, 1).astype(np.float32)
+        d["read"] = (x[order][first], np.add.reduceat(np.concatenate(reads[::-1])[order], first, axis=0))
+        return h, d

@@ -53,6 +53,17 @@ def test_probabilities_sum_to_one_and_do_not_depend_on_neighbours():
     assert np.exp(model.log_likelihood(start, np.arange(9))).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_frequent_words_are_told_apart_beyond_the_smallest_vocabulary(spark, monkeypatch):
+    """In these made-up texts the second half of a pair follows from the first."""
+    monkeypatch.setattr(language_model, "VOCABULARY", 4)
+    monkeypatch.setattr(language_model, "OFTEN", 100)
+    rng = random.Random(3)
+    texts = [" ".join(f"first{k} second{k}" for k in rng.choices(range(20), k=50)) for _ in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
+    found = language_model.document_likelihood(docs, docs, ["doc_id"]).collect()
+    assert sum(r.score for r in found) > 0.9 * sum(r.base_score for r in found)
+
+
 def test_nothing_to_learn_from(documents, no_documents):
     found = language_model.document_likelihood(documents, no_documents, ["doc_id"]).collect()
     assert {(r.n_known, r.train_tokens, r.base_score) for r in found} == {(0, 0, 0.0)}
