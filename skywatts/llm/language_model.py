@@ -94,14 +94,10 @@ def _trained(texts: DataFrame, known, start: Model) -> Model:
     """The average of copies of a model, each trained on one task's texts."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, size = Model(np.ones(1)), 0
+        model = Model(np.ones(1))
         model.__dict__.update(start.__dict__)
         model.load(start.flat())
-        for batch in batches:
-            symbols = _symbols(batch.column(0), known.value)
-            model.train(symbols)
-            size += len(symbols)
-        if size:
+        if size := model.train_on(_symbols(batch.column(0), known.value) for batch in batches):
             yield _weighted(size, model.flat())
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,8 @@ all of it, also across the windows of truncated backpropagation.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 END, OTHER = 0, 1
@@ -114,26 +116,39 @@ class Model:
         result[order] = total
         return result
 
-    def train(self, symbols: np.ndarray, rate: float = 0.01) -> int:
-        """One pass over a stream of documents, each closed by END; returns the number of updates.
+    def train_on(self, batches: Iterable[np.ndarray]) -> int:
+        """One pass over all symbols of a stream that comes in batches; returns their number."""
+        size, rest, seen = 0, np.empty(0, np.int64), None
+        for batch in batches:
+            size, rest, seen = size + len(batch), np.concatenate([rest, batch]), self.unseen()
+            rest = rest[self.train(rest, seen=seen) :]
+        while len(rest):
+            rest = rest[self.train(rest, seen=seen) :]
+        return size
+
+    def unseen(self) -> dict[str, np.ndarray]:
+        """Sums of squared gradients before any; the larger they are, the smaller are the steps."""
+        return {name: np.full_like(getattr(self, name), 1e-3) for name in self.NAMES}
+
+    def train(self, symbols: np.ndarray, rate: float = 0.01, seen: dict[str, np.ndarray] | None = None) -> int:
+        """One pass over a stream of documents, each closed by END; returns the number of symbols read.
 
         The stream is read in parallel lanes.  The state runs on from window to window
-        and starts anew after each END; gradients stop at a window's start.
+        and starts anew after each END; gradients stop at a window's start.  Lanes are equally
+        long, so fewer symbols than there are lanes may be left at the end.
         """
+        seen = seen or self.unseen()
         lanes = max(1, min(LANES, len(symbols) // WINDOW))
         steps = len(symbols) // lanes
         stream = symbols[: steps * lanes].reshape(lanes, steps).T
         h = np.zeros((lanes, STATE), np.float32)
-        seen = {name: np.full_like(getattr(self, name), 1e-3) for name in self.NAMES}
-        updates = 0
         for at in range(0, steps, WINDOW):
             h, gradients = self._gradient(h, stream[at : at + WINDOW])
             for name, (rows, gradient) in gradients.items():
                 gradient = np.clip(gradient, -1, 1)
                 seen[name][rows] += gradient**2
                 getattr(self, name)[rows] -= rate * 5 * gradient / np.sqrt(seen[name][rows])
-            updates += 1
-        return updates
+        return steps * lanes
 
     def _gradient(self, h: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, dict[str, tuple[object, np.ndarray]]]:
         """The state after a window, and for each weight the rows that the window touches with their gradients."""

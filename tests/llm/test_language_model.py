@@ -41,6 +41,14 @@ def test_model_learns_order():
     assert model.score(held_out, first).sum() > before / 3
 
 
+def test_every_symbol_is_learned_from(monkeypatch):
+    read, gradient = [], Model._gradient
+    monkeypatch.setattr(Model, "_gradient", lambda self, h, window: read.extend(window.T.ravel()) or gradient(self, h, window))
+    batches = np.split(np.arange(30_000) % 9, [700, 701, 9999, 9999, 20_000])
+    assert Model(np.ones(9)).train_on(batches) == 30_000
+    assert np.bincount(read).tolist() == np.bincount(np.concatenate(batches)).tolist()
+
+
 def test_probabilities_sum_to_one_and_do_not_depend_on_neighbours():
     model = Model(np.arange(1, 10))
     model.load(model.flat() + np.random.default_rng(0).normal(0, 0.3, model.flat().shape).astype(np.float32))
