@@ -14,6 +14,11 @@ unless they differ from the centre in a common shingle, and in one that comes ea
 these differences (prefix filtering).  A join on early differences therefore finds all such
 links, and copies with edits of their own hardly ever meet in it.
 
+A group can hold several large families that are alike but not similar enough.  Members
+of a family that isn't the centre's all differ from the centre in the same shingles.  Where many do,
+they aren't joined with each other but form groups of their own, with new centres, in a further round.
+Only where hardly any member is linked to the centre, further centres wouldn't help, and the join does it all.
+
 Documents with equal shingle sets count as one from the start.
 """
 
@@ -34,6 +39,10 @@ from skywatts.session import TemporaryTables
 VALUE_BITS = 52
 #: Chance that documents at the similarity asked for share no band.
 MISSED = 1e-5
+#: Members not linked to their centre that may share an early difference before they get centres of their own.
+CROWD = 200
+#: Share of a group that its centre must be linked to for a further round.
+FAMILY = 0.05
 
 
 def band_shape(similarity: float) -> tuple[int, int]:
@@ -218,8 +227,24 @@ def _groups(members: DataFrame, tables: TemporaryTables) -> DataFrame:
     return tables.store(grouped.drop("weight").join(centres, "root"))
 
 
-def _links(grouped: DataFrame, texts: DataFrame, shingle: int, similarity: float, tables: TemporaryTables) -> DataFrame:
+def _buckets(keys: DataFrame, tables: TemporaryTables) -> DataFrame:
+    """The keys (same, n, band) of bands that several documents have, with the ``low``est of these."""
+    shared = keys.groupBy("band").agg(F.min("same").alias("low"), F.max("same").alias("high")).where("low < high")
+    return tables.store(keys.join(shared.select("band", "low"), "band").distinct())
+
+
+def _links(members: DataFrame, texts: DataFrame, shingle: int, similarity: float, tables: TemporaryTables) -> DataFrame:
     """Confirmed pairs (a, b) that connect the members of each group as all its links do."""
+    links, crowded = _star_links(_groups(members, tables), texts, shingle, similarity, tables)
+    while not crowded.isEmpty():
+        members = _buckets(members.drop("low").join(crowded, "same", "left_semi"), tables)
+        more, crowded = _star_links(_groups(members, tables), texts, shingle, similarity, tables)
+        links = links.union(more)
+    return links
+
+
+def _star_links(grouped: DataFrame, texts: DataFrame, shingle: int, similarity: float, tables: TemporaryTables) -> tuple[DataFrame, DataFrame]:
+    """Confirmed pairs (a, b), and the members ``same`` whose links with each other are still to be found."""
     pairs = grouped.where("same <> centre").select(F.col("same").alias("a"), F.col("centre").alias("b"))
     near = tables.store(_confirmed(pairs, texts, shingle, similarity))
 
@@ -230,14 +255,20 @@ def _links(grouped: DataFrame, texts: DataFrame, shingle: int, similarity: float
     central = rest.select("root", "centre", "near0", "near1", "near2").distinct()
     for name in ("centre", "near0", "near1", "near2"):
         central = central.join(texts.select(F.col("same").alias(name), F.col("text").alias(f"{name}_text")), name)
-    rest = rest.select("root", "same", "n", "loose", "text").join(central, "root")
+    rest = rest.select("root", "size", "same", "n", "loose", "text").join(central, "root")
     differences = early_differences(shingle, similarity)("text", "centre_text", "near0_text", "near1_text", "near2_text")
-    rest = tables.store(rest.select("root", "same", "n", "loose", F.posexplode(differences).alias("place", "value")))
+    rest = tables.store(rest.select("root", "size", "same", "n", "loose", F.posexplode(differences).alias("place", "value")))
+
+    crowds = rest.where("loose").groupBy("root", "value").count().where(F.col("count") > CROWD).select("root").distinct()
+    apart = rest.where("loose").select("root", "size", "same").distinct()
+    helped = apart.groupBy("root", "size").count().where(F.col("count") <= (1 - FAMILY) * F.col("size")).select("root")
+    crowded = tables.store(apart.join(crowds, "root").join(helped, "root").select("same"))
+    others = rest.join(crowded.withColumn("loose", F.lit(True)), ["same", "loose"], "left_anti")
 
     left = rest.where("loose").select("root", "value", F.col("same").alias("a"), F.col("n").alias("n_a"), F.col("place").alias("place_a"))
-    met = left.join(rest, ["root", "value"]).where("a <> same and (a < same or not loose)")
+    met = left.join(others, ["root", "value"]).where("a <> same and (a < same or not loose)")
     met = met.where(F.col("place") + F.col("place_a") <= _most_different(F.col("n"), F.col("n_a"), similarity))
-    return near.union(_confirmed(met.select("a", F.col("same").alias("b")).distinct(), texts, shingle, similarity))
+    return near.union(tables.store(_confirmed(met.select("a", F.col("same").alias("b")).distinct(), texts, shingle, similarity))), crowded
 
 
 def near_duplicates(
@@ -260,8 +291,7 @@ def near_duplicates(
         signed = named.withColumn("s", minhash(shingle, similarity)("text")).select("id", "print", "s.*")
         signed = tables.store(signed)
         keys = signed.where("n > 0").select("same", "n", F.explode("bands").alias("band"))
-        shared = keys.groupBy("band").agg(F.min("same").alias("low"), F.max("same").alias("high")).where("low < high")
-        members = tables.store(keys.join(shared.select("band", "low"), "band").distinct())
+        members = _buckets(keys, tables)
 
         chosen = signed.join(members.select("same").distinct(), "same", "left_semi")
         chosen = chosen.groupBy("same").agg(F.min(F.struct("print", "id")).alias("r"), F.first("n").alias("n"))
@@ -271,7 +301,7 @@ def near_duplicates(
         )
         texts = tables.store(texts.select("same", "n", "text").dropDuplicates(["same"]))
 
-        links = _links(_groups(members, tables), texts, shingle, similarity, tables)
+        links = _links(members, texts, shingle, similarity, tables)
         roots = components(links, tables).select(F.col("a").alias("same"), F.col("b").alias("root"))
 
         order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "print")

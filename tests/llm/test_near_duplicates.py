@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from skywatts.llm import near_duplicates as operator
 from skywatts.llm.near_duplicates import near_duplicates
 from tests.llm.conftest import edited
 
@@ -49,6 +50,25 @@ def test_many_edited_copies(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
 
 
+def test_large_families_in_one_group(spark, monkeypatch):
+    """Two versions of a template that are alike but below the limit: the smaller family's pairs aren't listed."""
+    rng, compared, confirmed = random.Random(6), [], operator._confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(operator, "CROWD", 20)
+    monkeypatch.setattr(operator, "_confirmed", counted)
+    first = [f"w{k}" for k in range(300)]
+    second = first[:264] + [f"v{k}" for k in range(36)]
+    made = [edited(rng, " ".join(first), 2) for _ in range(150)] + [edited(rng, " ".join(second), 2) for _ in range(100)]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"), shingle=3, similarity=0.85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected_groups(list(enumerate(made)), 3, 85)
+    assert len({r.component_id for r in found}) == 2
+    assert sum(compared) < 1000
+
+
 def test_null_and_repeated_ids(spark):
     text = "one two three four five six seven"
     rows = [(None, text), (3, text), (3, text), (2, text + " eight"), (None, "other words stand here alone"), (9, None)]
