@@ -1,12 +1,13 @@
 """Each operator applied to the corpus tables of a data folder.
 
-The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality),
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
 ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html) as Parquet.
 """
 
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,10 @@ from skywatts.llm import byte_pairs, language_model, license_notices, near_dupli
 from skywatts.llm import quality_rules as rules
 from skywatts.llm import token_counts as counts
 from skywatts.llm import url_rules, web_archives
+from skywatts.llm.dataset_manifest import dataset_manifest, folded, joined_hash, row_hash
 from skywatts.llm.decontamination import benchmark_passages
+from skywatts.llm.packing import pack_documents
+from skywatts.llm.source_divergence import source_divergence
 from skywatts.session import TemporaryTables
 from skywatts.sources.tables import read_table
 
@@ -148,3 +152,36 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
     found = near_duplicates.near_duplicates(docs, shingle=3, similarity=0.85)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of a document stands in sequences of 2,048 tokens."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    pieces = pack_documents(docs, vocabulary_path("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the words that mark each."""
+    return source_divergence(read_table(spark, folder, "documents", ["text", "lang", "source"]))
+
+
+def proved_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest of all documents by language, and whether it finds the texts that lost their capital letters."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "source", "lang", "n_chars", "text"])
+    leaf = lambda text: row_hash(*(F.col(name) for name in docs.columns[:-1]), text)
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaves = docs.select("doc_id", "lang", leaf(F.col("text")).alias("leaf"), F.when(tampered, leaf(small)).alias("changed"))
+    with TemporaryTables(spark, "manifest") as tables:
+        proved = dataset_manifest(leaves, "lang", "doc_id", tables)
+        siblings = F.flatten(F.transform("proof", lambda level: F.concat(level["before"], level["after"])))
+        proved = proved.select(
+            "doc_id",
+            "leaf",
+            "subroot",
+            "root",
+            joined_hash(siblings).alias("proof_sha256"),
+            folded(F.coalesce("changed", "leaf"), F.col("proof")).alias("folded_root"),
+        )
+        return tables.keep(proved.withColumn("verified", F.col("folded_root") == F.col("root")))

@@ -1,7 +1,6 @@
 """Allow and block rules for URLs, found by their rarest token.
 
-A rule is a regular expression over host and path together with words that any URL
-it fits must contain.  Each rule is filed under that one of its words which the fewest
+A rule has regular expressions for host and path, and words that any URL it fits must contain.  Each rule is filed under that one of its words which the fewest
 URLs have.  The words of a URL fetch the rules filed under them, and only
 those run their expressions.
 """
@@ -21,14 +20,15 @@ _URL = re.compile(r"://([^/?#]*)([^?#]*)", re.DOTALL)
 
 
 class Rule(NamedTuple):
-    """``pattern`` is searched for in the host, a line feed and the path; ``words`` are what it needs, in lower case.
+    """Fits a URL if both expressions are found, ``host`` in its host and ``path`` in its path.
 
-    Of several rules that fit, the one with the largest weight decides.
+    ``words`` are what such a URL needs, in lower case.  Of several rules that fit, the one with the largest weight decides.
     """
 
     name: str
     verdict: str
-    pattern: str
+    host: str
+    path: str
     words: tuple[str, ...]
     weight: int = 0
 
@@ -36,17 +36,19 @@ class Rule(NamedTuple):
 def site_rule(verdict: str, host: str, path: str = "/") -> Rule:
     """Fits a host and its subdomains where the path starts with ``path``; longer rules weigh more."""
     complete = re.findall(r"[a-z0-9]+(?=[^a-z0-9])", path.lower())
-    return Rule(host + path, verdict, rf"(?:^|\.){re.escape(host)}\n{re.escape(path)}", (*re.findall("[a-z0-9]+", host), *complete), len(host + path))
+    words = (*re.findall("[a-z0-9]+", host), *complete)
+    return Rule(host + path, verdict, rf"(?:\A|\.){re.escape(host)}\Z", rf"\A{re.escape(path)}", words, len(host + path))
 
 
-#: Hosts and paths that name what they sell; for URLs that no site rule fits.
-UNWANTED = [
-    Rule("spam host", "block", r"(?:^|[.-])spam(?=[.-].*\n)", ("spam",)),
-    Rule("pills host", "block", r"(?:^|[.-])pills(?=[.-].*\n)", ("pills",)),
-    Rule("casino", "block", r"\bcasino\b", ("casino",)),
-    Rule("porn", "block", r"\bporn\b", ("porn",)),
-    Rule("free downloads", "block", r"\n.*\bfree[-_/]downloads?\b", ("free",)),
-]
+def word_rules(verdict: str, word: str) -> list[Rule]:
+    """Fit a host or a path that has ``word`` between other signs than letters and digits, in either case."""
+    alone = rf"(?i:(?<![a-z0-9]){word}(?![a-z0-9]))"
+    return [Rule(f"{word} host", verdict, alone, "", (word,)), Rule(f"{word} path", verdict, "", alone, (word,))]
+
+
+#: What unwanted sites sell, as their URLs name it; for URLs that no site rule fits.
+UNWANTED_WORDS = ["betting", "casino", "escort", "gambling", "lottery", "pills", "poker", "porn", "spam", "viagra", "warez", "xxx"]
+UNWANTED = [rule for word in UNWANTED_WORDS for rule in word_rules("block", word)]
 
 
 def _rarest(urls: DataFrame, url_column: str, rules: list[Rule]) -> dict[str, list[Rule]]:
@@ -72,15 +74,14 @@ def judge_urls(urls: DataFrame, rules: list[Rule], url_column: str = "url", resu
     @F.arrow_udf("struct<host:string,path:string,rule:string,verdict:string>")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         order = {rule: (-rule.weight, k) for k, rule in enumerate(rules)}
-        compiled = {word: [(order[r], r, re.compile(r.pattern, re.DOTALL)) for r in own] for word, own in index.items()}
+        compiled = {word: [(order[r], r, re.compile(r.host), re.compile(r.path)) for r in own] for word, own in index.items()}
         for batch in batches:
             rows = []
             for url in batch.to_pylist():
                 found = _URL.search(url or "")
                 host, path = (found[1].translate(_UPPER), found[2]) if found else ("", "")
-                where = f"{host}\n{path}"
-                words = set(re.findall("[a-z0-9]+", where.translate(_UPPER)))
-                fits = [(k, r) for word in words & compiled.keys() for k, r, p in compiled[word] if p.search(where)]
+                words = set(re.findall("[a-z0-9]+", f"{host}\n{path}".translate(_UPPER)))
+                fits = [(k, r) for word in words & compiled.keys() for k, r, h, p in compiled[word] if h.search(host) and p.search(path)]
                 rule = min(fits)[1] if fits else None
                 rows.append({"host": host, "path": path, "rule": rule and rule.name, "verdict": rule.verdict if rule else otherwise})
             yield pa.array(rows, pa.struct([(k, pa.string()) for k in ("host", "path", "rule", "verdict")]))

@@ -41,6 +41,8 @@ def _codes(separators: list[int]) -> np.ndarray:
 SPACED = _codes([32, *range(9, 14)])
 #: Words of digits, letters and everything beyond ASCII: ``[^\x00-\x2F\x3A-\x60\x7B-\x7F]+`` in lower case.
 ALPHANUMERIC = _codes([*range(48), *range(58, 65), *range(91, 97), *range(123, 128)])
+#: Words of letters and everything beyond ASCII: ``[^\x00-\x40\x5B-\x60\x7B-\x7F]+`` in lower case.
+LETTERS = _codes([*range(65), *range(91, 97), *range(123, 128)])
 
 
 class Words(NamedTuple):
