@@ -15,6 +15,7 @@ import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -208,7 +209,7 @@ class _Memory:
         new = list(set().union(*split) - self.known.keys())
         for word, tokens in zip(new, self.vocabulary.encode_words(new), strict=True):
             self.add(word, tokens)
-        which = np.fromiter((k for words in split for k in map(self.known.__getitem__, words)), np.int64)
+        which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64)
         ids, stops = gathered(np.array(self.tokens, np.int32), np.array(self.ends), which)
         ends = np.append(0, stops)[np.cumsum([len(words) for words in split], dtype=np.int64)]
         return ids, ends

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skywatts.llm.byte_pairs import Vocabulary, _encoded, _Memory
+from skywatts.llm.byte_pairs import Vocabulary, _byte_signs, _encoded, _Memory
 from skywatts.llm.words import short_batches
 
 #: Costs in tokens of padding: of each sequence, of a cut between sentences and of one within a sentence.
@@ -34,10 +34,12 @@ BLOCK_TOKENS = 1 << 20
 
 
 class LibraryVocabulary(Vocabulary):
-    """A vocabulary whose new words are encoded by the ``tokenizers`` library."""
+    """A vocabulary whose new words are encoded by the model of the ``tokenizers`` library."""
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        return [found.ids for found in self._library.encode_batch_fast(words, add_special_tokens=False)]
+        signs = {byte: sign for sign, byte in _byte_signs().items()}
+        tokenize = self._library.model.tokenize
+        return [[token.id for token in tokenize(word.encode().decode("latin-1").translate(signs))] for word in words]
 
 
 class Sentences:
