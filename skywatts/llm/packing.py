@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,11 @@ class LibraryVocabulary(Vocabulary):
         tokenize = self._library.model.tokenize
         return [[token.id for token in tokenize(word.encode().decode("latin-1").translate(signs))] for word in words]
 
+    @cached_property
+    def memory(self) -> _Memory:
+        """The words that a worker process has met, in all of its tasks."""
+        return _Memory(self)
+
 
 class Sentences:
     """Where sentences end in a row of tokens: at line ends, and at stops in front of white space."""
@@ -179,7 +185,7 @@ def pack_documents(
     named = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, sentences = _Memory(shared.value), Sentences(shared.value.bytes)
+        memory, sentences = shared.value.memory, Sentences(shared.value.bytes)
         number, waiting = TaskContext.get().partitionId() << 33, None
 
         def packed(last: bool) -> Iterator[pa.RecordBatch]:
