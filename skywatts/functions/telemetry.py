@@ -15,6 +15,8 @@ number gives NULL in that field only.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,15 +60,21 @@ def is_object_document(blob: Column | str, doc: Column) -> Column:
 
 
 def leaf_text(blob: Column | str, doc: Column, path: str) -> Column:
-    """The value at ``path`` as text without spaces around it."""
+    """The value at ``path``, one of the paths of readings, as text without spaces around it."""
     parsed = F.try_variant_get(doc, path.replace("$", "$[0]", 1), "string")
-    return F.trim(F.when(doc.isNotNull(), parsed).otherwise(F.get_json_object(_col(blob), path)))
+    array, index, field = re.fullmatch(r"\$\.(\w+)\[(\d+)\]\.(\w+)", path).groups()
+    again = F.from_json(_col(blob), f"{array} array<struct<{field}: string>>")
+    return F.trim(F.when(doc.isNotNull(), parsed).otherwise(F.get(again[array], F.lit(int(index)))[field]))
+
+
+def instant(seconds: Column) -> Column:
+    """Epoch seconds as a TIMESTAMP; NULL beyond what one can hold."""
+    return epoch_to_instant(F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds))
 
 
 def epoch_value(text: Column) -> Column:
     """Text of epoch seconds as a TIMESTAMP; NULL unless it is a whole number that a TIMESTAMP can hold."""
-    whole = F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
-    return epoch_to_instant(F.when(whole.between(FIRST_SECOND, LAST_SECOND), whole))
+    return instant(F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint")))
 
 
 def number_value(text: Column) -> Column:

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skywatts.functions.telemetry import instant
 from skywatts.sources.tables import WEATHER_COLUMNS
 
 
 def with_sun_times(weather: DataFrame) -> DataFrame:
-    """Add ``sunrise_tstamp`` and ``sunset_tstamp`` from the epoch-second columns (NULL stays NULL)."""
-    return weather.withColumns(
-        {"sunrise_tstamp": F.timestamp_seconds("sunrise"), "sunset_tstamp": F.timestamp_seconds("sunset")}
-    )
+    """Add ``sunrise_tstamp`` and ``sunset_tstamp`` from the epoch-second columns.
+
+    NULL and seconds that no TIMESTAMP can hold give NULL.
+    """
+    return weather.withColumns({f"{name}_tstamp": instant(F.col(name)) for name in ("sunrise", "sunset")})
 
 
 def latest_weather(weather: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywatts.operators import cohorts as co
-from skywatts.operators import energy
+from skywatts.operators import energy, nights
 from skywatts.operators import stats
 from skywatts.operators.align import ASTRONOMY_COLUMNS, astronomy
 from skywatts.operators.grid import LABEL, production_grid_from_raw
@@ -105,6 +105,16 @@ def moon_impact_per_kw(spark: SparkSession, folder: str, grid: DataFrame | None
     return energy.impact_per_kw(stats.moon_impact(midnight_cohorts(spark, folder, grid)), tables.sites(spark, folder))
 
 
+def moon_effect_across_sites(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    """The Moon's effect on midnight production over all sites together, and how sure it is."""
+    return nights.effect_across_sites(midnight_cohorts(spark, folder, grid), tables.sites(spark, folder))
+
+
+def moon_effect_permutation_test(spark: SparkSession, folder: str, seed: int = 0, grid: DataFrame | None = None) -> DataFrame:
+    """The Moon's effect per site, tested by shuffling whole nights."""
+    return nights.permutation_test(midnight_cohorts(spark, folder, grid), tables.sites(spark, folder), seed)
+
+
 def top_percent_up(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
     c = materialize(midnight_cohorts(spark, folder, grid))
     up = c.where(F.col("cohort") == "up")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywatts.functions.timegrid import utc_wall_clock
-from skywatts.operators import align, energy, grid, quality, readings
+from skywatts.operators import align, clocks, energy, grid, quality, readings
 from skywatts.operators import weather as wx
 from skywatts.operators.grid import LABEL
 from skywatts.operators.moon import moon_positions_for_grid as positions_for_grid
@@ -134,3 +134,8 @@ def collection_outages(spark: SparkSession, folder: str, min_gap: int = 3600) ->
     fetches = tables.weather(spark, folder).select("site_id", F.lit("weather").alias("source"), F.col("when_recorded").alias("time"))
     newest = raw.agg(F.max(F.unix_micros("received_at"))).first()[0]
     return quality.outages(times.union(fetches), F.timestamp_micros(F.lit(newest)), min_gap)
+
+
+def telemetry_clock_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each meter's clock is ahead of landing times, and how fast it drifts."""
+    return clocks.clock_drift(readings.production(tables.raw_blobs(spark, folder)))

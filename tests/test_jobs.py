@@ -59,6 +59,30 @@ def test_upsert_of_late_days(spark, raw, tmp_path):
     assert rows(jobs.upsert_late_days(raw, F.lit(START + DAY * 9), grid, readings)) == whole
 
 
+def test_upsert_with_an_earlier_cutoff_after_more_rows_landed(spark, raw, tmp_path):
+    grid, readings = str(tmp_path / "grid"), str(tmp_path / "readings")
+    early = raw.where(F.col("received_at") < F.lit(START + DAY))
+    jobs.store_readings(early, readings)
+    jobs.refresh_grid(early, grid)
+    # The first run doesn't see all rows that landed after its cutoff yet.
+    jobs.upsert_late_days(raw.where("site_id = 1"), F.lit(START + DAY * 2), grid, readings)
+    after = rows(jobs.upsert_late_days(raw, F.lit(START + DAY), grid, readings))
+    assert after == rows(jobs.refresh_grid(raw, str(tmp_path / "whole")))
+
+
+def test_loads_are_merged(spark, raw, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "KEPT_LOADS", 2)
+    grid, readings = str(tmp_path / "grid"), str(tmp_path / "readings")
+    days = [raw.where(F.col("received_at") < F.lit(START + DAY * d)) for d in (1, 2, 2.5, 4)]
+    jobs.store_readings(days[0], readings)
+    jobs.refresh_grid(days[0], grid)
+    for landed, d in zip(days[1:], (1, 2, 2.5), strict=True):
+        found = jobs.upsert_late_days(landed, F.lit(START + DAY * d), grid, readings)
+        assert rows(found) == rows(jobs.refresh_grid(landed, str(tmp_path / "whole")))
+    assert len(jobs._live_loads(spark, readings)) <= 2
+    assert jobs.read_readings(spark, readings).count() == 25
+
+
 def test_no_documents(spark, raw, tmp_path):
     none = raw.where("false")
     assert jobs.refresh_grid(none, str(tmp_path / "grid")).collect() == []
