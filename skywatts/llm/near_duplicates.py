@@ -7,17 +7,15 @@ value.  Empty bins borrow from full ones in an order that is fixed for each bin
 their Jaccard similarity.  Bins are grouped into bands, and documents that agree
 on a whole band meet in a bucket.
 
-Pairs within a bucket are never listed.  Documents that are connected by buckets form
-a group, and each member is compared with one central document.  Links between
-two members that aren't both linked to the centre remain.  Such members can't be similar
-unless they differ from the centre in a common shingle, and in one that comes early in a fixed order of
-these differences (prefix filtering).  A join on early differences therefore finds all such
-links, and copies with edits of their own hardly ever meet in it.
-
-A group can hold several large families that are alike but not similar enough.  Members
-of a family that isn't the centre's all differ from the centre in the same shingles.  Where many do,
-they aren't joined with each other but form groups of their own, with new centres, in a further round.
-Only where hardly any member is linked to the centre, further centres wouldn't help, and the join does it all.
+Pairs within a bucket are never listed.  Each bucket is a star around the member that shares buckets with the
+most others, and each document is compared with the heaviest of its centres.  Members that aren't linked to their centre,
+directly or over others, get a new one among themselves, so families that are alike but not similar enough each have
+their own.  Who is left in the last round is compared with all of its centres.
+
+Links between members that no star has joined remain.  For them, buckets that still hold several components are
+connected to groups, and each group has a central document.  Two members can't be similar unless they differ from that in a
+common shingle, and in one that comes early in a fixed order of these differences (prefix filtering).  The order
+begins with what hardly any member has, so copies with many edits of their own hardly ever meet.
 
 Documents with equal shingle sets count as one from the start.
 """
@@ -29,7 +27,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skywatts.llm.words import SPACED, find_words, mixed, pieces, runs
@@ -39,10 +37,12 @@ from skywatts.session import TemporaryTables
 VALUE_BITS = 52
 #: Chance that documents at the similarity asked for share no band.
 MISSED = 1e-5
-#: Members not linked to their centre that may share an early difference before they get centres of their own.
-CROWD = 200
-#: Share of a group that its centre must be linked to for a further round.
-FAMILY = 0.05
+#: Rounds in which each bucket compares its members with a centre.
+STARS = 3
+#: Members of a group that show which differences are common in it.
+SAMPLE = 32
+#: Members of a group that read its central document together.
+SLICE = 2000
 
 
 def band_shape(similarity: float) -> tuple[int, int]:
@@ -150,28 +150,38 @@ def shared_shingles(shingle: int) -> Callable[[Column | str, Column | str], Colu
     return shared
 
 
-def early_differences(shingle: int, similarity: float) -> Callable[..., Column]:
-    """Column function of a text, a centre and two more central texts: where text and centre differ.
+def differences(shingle: int, similarity: float | None) -> Callable[..., Column]:
+    """Column function of a text, a central text and an array of shingles: where the two texts differ.
 
-    Shingles that no central text has come first, for hardly any other member has them.
-    As many are returned as a similar document's differences can be in front of a common one.
+    Shingles in the array come last, in its order.  ``first`` has as many as a similar document's differences can
+    be in front of a common one, or all without a ``similarity``; ``n`` is the number of all.
     """
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("struct<n:long,first:array<long>>")
     def differ(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for texts in batches:
-            values, ends = [np.empty(0, np.int64)], [np.zeros(1, np.int64)]
-            for n, (own, centre, *others) in _aligned(list(texts), shingle):
+        for texts, centres, commons in batches:
+            counts, values, ends, done = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.zeros(1, np.int64)], 0
+            for n, (own, centre) in _aligned([texts, centres], shingle):
                 keys = np.setxor1d(own, centre, assume_unique=True)
                 row = (keys >> np.uint64(VALUE_BITS)).astype(np.int64)
-                order = np.lexsort((keys, np.isin(keys, np.concatenate([centre, *others])), row))
+                late, sizes = commons.slice(done, n).flatten().to_numpy().view(np.uint64), commons.slice(done, n).value_lengths().to_numpy()
+                of_row = np.repeat(np.arange(n), sizes)
+                late, place = late | (of_row.astype(np.uint64) << np.uint64(VALUE_BITS)), np.arange(len(late)) + 1
+                by_key = np.argsort(late)
+                at = np.minimum(np.searchsorted(late, keys, sorter=by_key), max(len(late) - 1, 0))
+                rank = np.where(late[by_key][at] == keys, place[by_key][at], 0) if len(late) else np.zeros(len(keys), np.int64)
+                order = np.lexsort((keys, rank, row))
                 keys, row = keys[order], row[order]
-                size = np.bincount((own >> np.uint64(VALUE_BITS)).astype(np.int64), minlength=n)
-                place = np.arange(len(row)) - np.searchsorted(row, row)
-                early = place <= _most_different(size, size / similarity, similarity)[row]
-                values.append((keys[early] & np.uint64((1 << VALUE_BITS) - 1)).view(np.int64))
-                ends.append(ends[-1][-1] + np.cumsum(np.bincount(row[early], minlength=n)))
-            yield pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(values)))
+                counts.append(np.bincount(row, minlength=n))
+                if similarity:
+                    size = np.bincount((own >> np.uint64(VALUE_BITS)).astype(np.int64), minlength=n)
+                    first = np.arange(len(row)) - np.searchsorted(row, row) <= _most_different(size, size / similarity, similarity)[row]
+                    keys, row = keys[first], row[first]
+                values.append((keys & np.uint64((1 << VALUE_BITS) - 1)).view(np.int64))
+                ends.append(ends[-1][-1] + np.cumsum(np.bincount(row, minlength=n)))
+                done += n
+            first = pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(values)))
+            yield pa.StructArray.from_arrays([pa.array(np.concatenate(counts)), first], ["n", "first"])
 
     return differ
 
@@ -213,62 +223,77 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, similarity: flo
     return both.where(F.col("shared") * 10000 >= (F.col("n_left") + F.col("n_right") - F.col("shared")) * percent).select("a", "b")
 
 
-def _groups(members: DataFrame, tables: TemporaryTables) -> DataFrame:
-    """Each document that shares a bucket, with its group's ``root`` and three central members, the ``centre`` first."""
-    roots = components(members.select(F.col("low").alias("a"), F.col("same").alias("b")).distinct(), tables)
-    roots = roots.select(F.col("a").alias("same"), F.col("b").alias("root"))
-    # Who shares buckets with many others is close to most of the group.
-    sizes = members.groupBy("band").agg(F.count("*").alias("size"))
-    weights = members.join(sizes, "band").groupBy("same", "n").agg(F.sum("size").alias("weight"))
-    grouped = tables.store(weights.join(roots, "same", "left").withColumn("root", F.coalesce("root", "same")))
-    top = lambda k: F.max(F.when(F.pmod("same", F.lit(3)) == k, F.struct("weight", "same"))).alias(f"top{k}")
-    centres = grouped.groupBy("root").agg(*(top(k) for k in range(3)), F.max(F.struct("weight", "same")).alias("top"), F.count("*").alias("size"))
-    centres = centres.select("root", "size", F.col("top.same").alias("centre"), *(F.coalesce(f"top{k}.same", "top.same").alias(f"near{k}") for k in range(3)))
-    return tables.store(grouped.drop("weight").join(centres, "root"))
-
-
 def _buckets(keys: DataFrame, tables: TemporaryTables) -> DataFrame:
-    """The keys (same, n, band) of bands that several documents have, with the ``low``est of these."""
+    """The keys (same, n, band) of bands that several documents have."""
     shared = keys.groupBy("band").agg(F.min("same").alias("low"), F.max("same").alias("high")).where("low < high")
-    return tables.store(keys.join(shared.select("band", "low"), "band").distinct())
+    return tables.store(keys.join(shared.select("band"), "band").distinct())
+
+
+def _joined(rows: DataFrame, links: DataFrame, tables: TemporaryTables) -> DataFrame:
+    """The rows with ``part``, the component that their document is in by these links."""
+    parts = components(links, tables).select(F.col("a").alias("same"), F.col("b").alias("part"))
+    return rows.drop("part").join(parts, "same", "left").withColumn("part", F.coalesce("part", "same"))
 
 
 def _links(members: DataFrame, texts: DataFrame, shingle: int, similarity: float, tables: TemporaryTables) -> DataFrame:
-    """Confirmed pairs (a, b) that connect the members of each group as all its links do."""
-    links, crowded = _star_links(_groups(members, tables), texts, shingle, similarity, tables)
-    while not crowded.isEmpty():
-        members = _buckets(members.drop("low").join(crowded, "same", "left_semi"), tables)
-        more, crowded = _star_links(_groups(members, tables), texts, shingle, similarity, tables)
-        links = links.union(more)
-    return links
-
-
-def _star_links(grouped: DataFrame, texts: DataFrame, shingle: int, similarity: float, tables: TemporaryTables) -> tuple[DataFrame, DataFrame]:
-    """Confirmed pairs (a, b), and the members ``same`` whose links with each other are still to be found."""
-    pairs = grouped.where("same <> centre").select(F.col("same").alias("a"), F.col("centre").alias("b"))
-    near = tables.store(_confirmed(pairs, texts, shingle, similarity))
-
-    loose = F.col("b").isNull() & (F.col("same") != F.col("centre"))
-    rest = grouped.where("size > 2").join(near, F.col("same") == F.col("a"), "left").withColumn("loose", loose)
-    open_groups = rest.where("loose").select("root").distinct()
-    rest = rest.drop("a", "b").join(open_groups, "root").join(texts.select("same", "text"), "same")
-    central = rest.select("root", "centre", "near0", "near1", "near2").distinct()
-    for name in ("centre", "near0", "near1", "near2"):
-        central = central.join(texts.select(F.col("same").alias(name), F.col("text").alias(f"{name}_text")), name)
-    rest = rest.select("root", "size", "same", "n", "loose", "text").join(central, "root")
-    differences = early_differences(shingle, similarity)("text", "centre_text", "near0_text", "near1_text", "near2_text")
-    rest = tables.store(rest.select("root", "size", "same", "n", "loose", F.posexplode(differences).alias("place", "value")))
-
-    crowds = rest.where("loose").groupBy("root", "value").count().where(F.col("count") > CROWD).select("root").distinct()
-    apart = rest.where("loose").select("root", "size", "same").distinct()
-    helped = apart.groupBy("root", "size").count().where(F.col("count") <= (1 - FAMILY) * F.col("size")).select("root")
-    crowded = tables.store(apart.join(crowds, "root").join(helped, "root").select("same"))
-    others = rest.join(crowded.withColumn("loose", F.lit(True)), ["same", "loose"], "left_anti")
-
-    left = rest.where("loose").select("root", "value", F.col("same").alias("a"), F.col("n").alias("n_a"), F.col("place").alias("place_a"))
-    met = left.join(others, ["root", "value"]).where("a <> same and (a < same or not loose)")
-    met = met.where(F.col("place") + F.col("place_a") <= _most_different(F.col("n"), F.col("n_a"), similarity))
-    return near.union(tables.store(_confirmed(met.select("a", F.col("same").alias("b")).distinct(), texts, shingle, similarity))), crowded
+    """Confirmed pairs (a, b) that connect the members of buckets as all their links do."""
+    sizes = members.groupBy("band").agg(F.count("*").alias("size"))
+    # Who shares buckets with many others is close to most of them.
+    weights = members.join(sizes, "band").groupBy("same").agg(F.sum("size").alias("weight"))
+    members = tables.store(members.join(weights, "same"))
+    links, rest = None, members
+    for number in range(STARS):
+        stars = tables.store(rest.join(rest.groupBy("band").agg(F.max(F.struct("weight", "same")).alias("top")), "band"))
+        pairs = stars.select(F.col("same").alias("a"), "top").where("a <> top.same")
+        # The heaviest of its centres is enough for most members; who is left in the last round needs all of them.
+        pairs = pairs.groupBy("a").agg(F.max("top").alias("top")) if number < STARS - 1 else pairs.distinct()
+        near = tables.store(_confirmed(pairs.select("a", F.col("top.same").alias("b")), texts, shingle, similarity))
+        links = links.union(near) if number else near
+        stars = tables.store(_joined(stars.withColumn("centre", F.col("top.same")).drop("top"), links, tables))
+        centres = stars.where("same = centre").select("band", F.col("part").alias("own"))
+        rest = tables.store(stars.join(centres, "band").where("part <> own").select("band", "same", "n", "weight"))
+    members = _joined(members, links, tables)
+    several = members.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    members = tables.store(members.join(several.select("band"), "band"))
+    return links if members.isEmpty() else links.union(_remaining_links(members, texts, shingle, similarity, tables))
+
+
+def _remaining_links(members: DataFrame, texts: DataFrame, shingle: int, similarity: float, tables: TemporaryTables) -> DataFrame:
+    """Confirmed pairs (a, b) that connect different parts of the members."""
+    low = F.min("same").over(Window.partitionBy("band"))
+    roots = components(members.select(F.col("same").alias("a"), low.alias("b")).distinct(), tables)
+    roots = roots.select(F.col("a").alias("same"), F.col("b").alias("root"))
+    grouped = members.drop("band").distinct().join(roots, "same", "left").withColumn("root", F.coalesce("root", "same"))
+    grouped = tables.store(grouped)
+
+    parts = grouped.groupBy("root", "part").agg(F.count("*").alias("size"), F.max(F.struct("weight", "same")).alias("top"))
+    groups = parts.groupBy("root").agg(F.max(F.struct("size", "part", "top")).alias("main"), F.sum("size").alias("size"))
+    groups = groups.select("root", "size", F.col("main.part").alias("main"), F.col("main.top.same").alias("centre"))
+    groups = tables.store(groups.join(texts.select(F.col("same").alias("centre"), F.col("text").alias("central")), "centre").drop("centre"))
+
+    few = grouped.withColumn("k", F.row_number().over(Window.partitionBy("root").orderBy(F.xxhash64("same")))).where(F.col("k") <= SAMPLE)
+    few = few.join(texts.select("same", "text"), "same").join(groups, "root")
+    nothing = F.lit([]).cast("array<long>")
+    counts = few.select("root", F.explode(differences(shingle, None)("text", "central", nothing)["first"]).alias("value")).groupBy("root", "value").count()
+    common = counts.where("count > 1").groupBy("root").agg(F.array_sort(F.collect_list(F.struct("count", "value"))).alias("common"))
+    groups = groups.join(common.select("root", F.col("common.value").alias("common")), "root", "left").withColumn("common", F.coalesce("common", nothing))
+
+    # A large group is read in slices, each with a copy of the group's row.
+    slices = F.ceil(F.col("size") / SLICE).cast("long")
+    groups = tables.store(groups.withColumn("slices", slices).withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))))
+    grouped = grouped.join(groups.select("root", "slices").distinct(), "root").withColumn("slice", F.pmod("same", "slices")).drop("slices")
+    rest = grouped.join(texts.select("same", "text"), "same").join(groups, ["root", "slice"])
+    apart = differences(shingle, similarity)("text", "central", "common").alias("apart")
+    rest = rest.select("root", "same", "n", "part", (F.col("part") != F.col("main")).alias("loose"), apart)
+    rest = tables.store(rest.select("root", "same", "n", "part", "loose", F.col("apart.n").alias("far"), F.posexplode("apart.first").alias("place", "value")))
+    # Each pair of different parts has a member outside of the group's main part.
+    names = {"same": "a", "n": "n_a", "part": "part_a", "far": "far_a", "place": "place_a"}
+    met = rest.where("loose").drop("loose").withColumnsRenamed(names).join(rest, ["root", "value"])
+    met = met.where("part_a <> part and (a < same or not loose)")
+    # At the first common difference, no more can be common than what follows on either side.
+    common = F.least(F.col("far") - F.col("place"), F.col("far_a") - F.col("place_a"))
+    met = met.where(F.col("far") + F.col("far_a") - 2 * common <= _most_different(F.col("n"), F.col("n_a"), similarity))
+    return tables.store(_confirmed(met.select("a", F.col("same").alias("b")).distinct(), texts, shingle, similarity))
 
 
 def near_duplicates(

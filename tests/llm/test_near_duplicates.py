@@ -50,25 +50,57 @@ def test_many_edited_copies(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
 
 
-def test_large_families_in_one_group(spark, monkeypatch):
-    """Two versions of a template that are alike but below the limit: the smaller family's pairs aren't listed."""
-    rng, compared, confirmed = random.Random(6), [], operator._confirmed
+@pytest.fixture()
+def compared(monkeypatch):
+    """The number of pairs that each step compares."""
+    counts, confirmed = [], operator._confirmed
 
     def counted(pairs, *rest):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return confirmed(pairs, *rest)
 
-    monkeypatch.setattr(operator, "CROWD", 20)
     monkeypatch.setattr(operator, "_confirmed", counted)
+    return counts
+
+
+def check(spark, made, shingle=3, percent=85):
+    """Compares with brute force and returns the number of groups."""
+    found = near_duplicates(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"), shingle=shingle, similarity=percent / 100).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected_groups(list(enumerate(made)), shingle, percent)
+    return len({r.component_id for r in found})
+
+
+def test_large_families_in_one_group(spark, compared):
+    """Two versions of a template that are alike but below the limit: neither family's pairs are listed."""
+    rng = random.Random(6)
     first = [f"w{k}" for k in range(300)]
     second = first[:264] + [f"v{k}" for k in range(36)]
     made = [edited(rng, " ".join(first), 2) for _ in range(150)] + [edited(rng, " ".join(second), 2) for _ in range(100)]
-    found = near_duplicates(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"), shingle=3, similarity=0.85).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected_groups(list(enumerate(made)), 3, 85)
-    assert len({r.component_id for r in found}) == 2
+    assert check(spark, made) == 2
     assert sum(compared) < 1000
 
 
+def test_copies_with_many_edits(spark, compared):
+    """Copies that were all like the original but hardly any like each other."""
+    rng = random.Random(7)
+    base = " ".join(f"w{k}" for k in range(150))
+    made = [edited(rng, base, rng.randint(4, 12)) for _ in range(400)]
+    assert check(spark, made, shingle=5, percent=80) > 250
+    assert sum(compared) < 8000
+
+
+def test_template_with_few_choices(spark, compared):
+    """Every place of the template has three fillings, so all differences are common ones."""
+    rng, base = random.Random(8), [f"w{k}" for k in range(60)]
+    made = []
+    for _ in range(400):
+        for place in range(0, 60, 10):
+            base[place] = f"c{place}-{rng.randrange(3)}"
+        made.append(" ".join(base))
+    check(spark, made, shingle=5, percent=80)
+    assert sum(compared) < len(set(made)) ** 2 / 8
+
+
 def test_null_and_repeated_ids(spark):
     text = "one two three four five six seven"
     rows = [(None, text), (3, text), (3, text), (2, text + " eight"), (None, "other words stand here alone"), (9, None)]
