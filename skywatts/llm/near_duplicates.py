@@ -229,30 +229,28 @@ def _buckets(keys: DataFrame, tables: TemporaryTables) -> DataFrame:
     return tables.store(keys.join(shared.select("band"), "band").distinct())
 
 
-def _joined(rows: DataFrame, links: DataFrame, tables: TemporaryTables) -> DataFrame:
-    """The rows with ``part``, the component that their document is in by these links."""
-    parts = components(links, tables).select(F.col("a").alias("same"), F.col("b").alias("part"))
-    return rows.drop("part").join(parts, "same", "left").withColumn("part", F.coalesce("part", "same"))
-
-
 def _links(members: DataFrame, texts: DataFrame, shingle: int, similarity: float, tables: TemporaryTables) -> DataFrame:
     """Confirmed pairs (a, b) that connect the members of buckets as all their links do."""
     sizes = members.groupBy("band").agg(F.count("*").alias("size"))
     # Who shares buckets with many others is close to most of them.
     weights = members.join(sizes, "band").groupBy("same").agg(F.sum("size").alias("weight"))
     members = tables.store(members.join(weights, "same"))
-    links, rest = None, members
-    for number in range(STARS):
-        stars = tables.store(rest.join(rest.groupBy("band").agg(F.max(F.struct("weight", "same")).alias("top")), "band"))
+    links, rest = None, members.withColumn("part", F.col("same"))
+    for number in range(1, STARS + 1):
+        stars = rest.join(rest.groupBy("band").agg(F.max(F.struct("weight", "same")).alias("top")), "band")
         pairs = stars.select(F.col("same").alias("a"), "top").where("a <> top.same")
         # The heaviest of its centres is enough for most members; who is left in the last round needs all of them.
-        pairs = pairs.groupBy("a").agg(F.max("top").alias("top")) if number < STARS - 1 else pairs.distinct()
+        pairs = pairs.groupBy("a").agg(F.max("top").alias("top")) if number < STARS else pairs.distinct()
         near = tables.store(_confirmed(pairs.select("a", F.col("top.same").alias("b")), texts, shingle, similarity))
-        links = links.union(near) if number else near
-        stars = tables.store(_joined(stars.withColumn("centre", F.col("top.same")).drop("top"), links, tables))
-        centres = stars.where("same = centre").select("band", F.col("part").alias("own"))
-        rest = tables.store(stars.join(centres, "band").where("part <> own").select("band", "same", "n", "weight"))
-    members = _joined(members, links, tables)
+        links = near if links is None else links.union(near)
+        if number < STARS:
+            stars = stars.join(near.withColumnRenamed("a", "same"), "same", "left").withColumn("part", F.coalesce("b", "part"))
+            stars = tables.store(stars.withColumn("centre", F.col("top.same")).drop("b", "top"))
+            centres = stars.where("same = centre").select("band", F.col("part").alias("own"))
+            rest = tables.store(stars.join(centres, "band").where("part <> own").drop("centre", "own"))
+
+    parts = components(links, tables).select(F.col("a").alias("same"), F.col("b").alias("part"))
+    members = members.join(parts, "same", "left").withColumn("part", F.coalesce("part", "same"))
     several = members.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     members = tables.store(members.join(several.select("band"), "band"))
     return links if members.isEmpty() else links.union(_remaining_links(members, texts, shingle, similarity, tables))
