@@ -28,6 +28,9 @@ NOTICES = [
     ("mpl-2", "mozilla public license version 2"),
     ("cc-by", "creative commons attribution"),
     ("reserved", "all rights reserved"),
+    ("cc-by-nc", "creative commons attribution noncommercial"),
+    ("cc-by-nd", "creative commons attribution noderivatives"),
+    ("cc-by-sa", "creative commons attribution sharealike"),
 ]
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c if ALPHANUMERIC[c] else 32 for c in range(256))
 
@@ -72,6 +75,11 @@ def _search(text: str, automaton: ahocorasick.Automaton) -> list[dict]:
                     # Errors at the edges can add spaces.
                     a = match.start() + len(match[0]) - len(match[0].lstrip())
                     found[notice.label, a] = min(found.get((notice.label, a), (9, 0, "")), (errors, match.start() + len(match[0].rstrip()), notice.phrase))
+    # A longer notice that begins in the same place replaces its own beginning.
+    begun: dict[int, list[str]] = {}
+    for (_, start), (*_, phrase) in found.items():
+        begun.setdefault(start, []).append(phrase)
+    found = {k: v for k, v in found.items() if not any(phrase.startswith(v[2] + " ") for phrase in begun[k[1]])}
     words, at, result = 0, 1, []
     for (label, start), (errors, stop, phrase) in sorted(found.items(), key=lambda x: (x[0][1], x[0][0])):
         words += text.count(" ", at, start)

@@ -29,6 +29,9 @@ def test_errors_are_bounded(spark):
         "apache license version 1": [],
         "gnu genral public licence": [("gpl", 2, 0, 4)],
         "under the gnu licence": [],
+        "a Creative Commons Attribution-NonCommercial 4.0 license": [("cc-by-nc", 0, 1, 5)],
+        "Creative Commons Attribution Non-Commercial": [("cc-by-nc", 1, 0, 5)],
+        "Creative Commons Attribution 4.0": [("cc-by", 0, 0, 3)],
         "all right reserved": [("reserved", 1, 0, 3)],
     }
     rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", F.explode_outer(license_notices()("t")["notices"]).alias("n"))
