@@ -45,18 +45,23 @@ def stamp_arrivals(df: DataFrame, column: str = "when_recorded", arrival: Column
     return df.withColumn(column, stamp.cast("timestamp"))
 
 
-def clouds_at(labels: DataFrame, weather: DataFrame, max_age: int = 3600) -> DataFrame:
-    """``labels`` (site_id and a time) with ``clouds`` of the newest observation up to then, ``max_age`` seconds old at most.
+def weather_at(labels: DataFrame, weather: DataFrame, columns: list[str], max_age: int = 3600) -> DataFrame:
+    """``labels`` (site_id and a time) with ``columns`` of the newest observation up to then, ``max_age`` seconds old at most.
 
-    Observations without clouds are ignored; the cloudiest counts where several share a time.
-    Labels without an observation are left out.  Each observation is matched in the two slots of ``max_age``
+    Observations that lack one of the columns are ignored; where several share a time, the one with the highest values counts,
+    the first column before the next.  Labels without an observation are left out.  Each observation is matched in the two slots of ``max_age``
     that it can serve, so the join is on equal keys.
     """
     time = next(c for c in labels.columns if c != "site_id")
     slot = lambda t: F.floor(F.unix_micros(t) / (max_age * 1_000_000))
-    seen = weather.select("site_id", "when_recorded", F.nanvl("clouds", F.lit(None).cast("double")).alias("clouds")).where("clouds is not null")
+    seen = weather.select("site_id", "when_recorded", *(F.nanvl(c, F.lit(None).cast("double")).alias(c) for c in columns)).dropna(subset=columns)
     seen = seen.withColumn("_slot", F.explode(F.array(slot("when_recorded"), slot("when_recorded") + 1)))
     age = F.unix_micros(time) - F.unix_micros("when_recorded")
     met = labels.distinct().withColumn("_slot", slot(time)).join(seen, ["site_id", "_slot"]).where(age.between(0, max_age * 1_000_000))
-    best = met.groupBy("site_id", time).agg(F.max(F.struct("when_recorded", "clouds")).alias("_best"))
-    return best.select("site_id", time, F.col("_best.clouds").alias("clouds"))
+    best = met.groupBy("site_id", time).agg(F.max(F.struct("when_recorded", *columns)).alias("_best"))
+    return best.select("site_id", time, *(F.col(f"_best.{c}").alias(c) for c in columns))
+
+
+def clouds_at(labels: DataFrame, weather: DataFrame, max_age: int = 3600) -> DataFrame:
+    """``labels`` with ``clouds`` of the newest observation up to then; the cloudiest counts where several share a time."""
+    return weather_at(labels, weather, ["clouds"], max_age)

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywatts.operators import cohorts as co
-from skywatts.operators import energy, nights
+from skywatts.operators import energy, night_series, nights
 from skywatts.operators import stats
 from skywatts.operators.align import ASTRONOMY_COLUMNS, astronomy
 from skywatts.operators.grid import LABEL, production_grid_from_raw
 from skywatts.operators.moon import with_moon_position
-from skywatts.operators.weather import clouds_at
+from skywatts.operators.night_regression import regression
+from skywatts.operators.weather import clouds_at, weather_at
 from skywatts.session import materialize
 from skywatts.sources import tables
 
@@ -326,3 +327,25 @@ def moon_effect_by_cloud(spark: SparkSession, folder: str, grid: DataFrame | Non
         F.avg(own("down", F.col("watts"))).alias("down_mean_watts"),
     )
     return result.withColumn("moon_impact", F.col("up_mean_watts") - F.col("down_mean_watts"))
+
+
+def midnight_watts_regression(spark: SparkSession, folder: str, grid: DataFrame | None = None, max_age: int = 3600) -> DataFrame:
+    """Midnight watts explained by the Moon's altitude and phase, clouds and temperature together.
+
+    Rows without an observation of the weather in the last ``max_age`` seconds are left out.
+    """
+    rows = co.with_moon_degrees(midnight_cohorts(spark, folder, grid))
+    rows = materialize(rows.select("site_id", LABEL, "watts", "moon_altitude_degrees", "moon_phase"))
+    seen = weather_at(rows.select("site_id", LABEL), tables.weather(spark, folder), ["temperature", "clouds"], max_age)
+    terms = ["moon_altitude_degrees", "moon_phase", "clouds", "temperature"]
+    return regression(rows.join(seen, ["site_id", LABEL]), tables.sites(spark, folder), terms)
+
+
+def midnight_periodogram(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    """Waves of 3 to 60 days in each site's midnight production, among them the Moon's."""
+    return night_series.periodogram(night_series.nightly_watts(_grid(spark, folder, grid), tables.sites(spark, folder)))
+
+
+def midnight_baselines(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
+    """The nights when a site's midnight level shifted, as with a new or recalibrated meter."""
+    return night_series.baselines(night_series.nightly_watts(_grid(spark, folder, grid), tables.sites(spark, folder)))
