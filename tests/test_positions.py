@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skywatts.functions.ephemeris import add_geocentric_sun
 from skywatts.operators.grid import LABEL
+from skywatts.operators.moon import backfill_rows
 from skywatts.operators.sun import sun_rows
 from skywatts.plans import jobs, positions
 from skywatts.sources import tables
@@ -113,7 +114,7 @@ def test_repair_and_second_run(spark, raw, sites, moon, tmp_path):
 def test_repair_after_a_stop(spark, raw, sites, moon, tmp_path, monkeypatch, lost):
     """The first run stops before or in the middle of replacing the table; the second one finishes."""
     before = plain(jobs.read_moon_table(spark, moon).collect())
-    replace = positions._replace_moon_table
+    replace = positions._replace_table
 
     def stop(rows, path):
         if lost:
@@ -121,10 +122,10 @@ def test_repair_after_a_stop(spark, raw, sites, moon, tmp_path, monkeypatch, los
         raise RuntimeError("stopped")
 
     run = lambda: positions.repair_moon_positions(raw, sites, moon, str(tmp_path / "grid"), str(tmp_path / "repairs")).collect()
-    monkeypatch.setattr(positions, "_replace_moon_table", stop)
+    monkeypatch.setattr(positions, "_replace_table", stop)
     with pytest.raises(RuntimeError):
         run()
-    monkeypatch.setattr(positions, "_replace_moon_table", replace)
+    monkeypatch.setattr(positions, "_replace_table", replace)
     check_repaired(spark, before, run(), str(tmp_path / "repairs"))
 
 
@@ -134,3 +135,40 @@ def test_latest_sun_times_beyond_timestamps(spark):
     rows = spark.createDataFrame([(0, 10**17), (None, -(10**17))], "sunrise long, sunset long")
     found = with_sun_times(rows).select(F.unix_seconds("sunrise_tstamp"), F.unix_seconds("sunset_tstamp")).collect()
     assert [tuple(r) for r in found] == [(0, None), (None, None)]
+
+
+def test_misplaced_positions_move_to_the_quarantine(spark, sites, tmp_path, monkeypatch):
+    """True positions of site 1, and those of site 2 stored under site 1 by mistake."""
+    times = spark.createDataFrame([(s, START + 60 * k * MINUTE) for s in (1, 2) for k in range(12)], f"site_id long, {LABEL} timestamp")
+    sun, moon = sun_rows(times, sites), backfill_rows(times, sites)
+    rows = {}
+    for name, table, angle in (("sun", sun, "elevation"), ("moon", moon, "altitude")):
+        odd = table.where("site_id = 2").limit(1)
+        odd = [odd.withColumn("site_id", F.lit(7)), odd.withColumn("when_recorded", F.lit(None).cast("timestamp"))]
+        odd += [table.where("site_id = 2").limit(1).withColumn(angle, F.lit(v).cast("double")) for v in (None, NAN, float("inf"))]
+        wrong = table.where("site_id = 2").withColumn("site_id", F.lit(1).cast("long"))
+        rows[name] = table.union(wrong).union(wrong)
+        for more in odd:
+            rows[name] = rows[name].union(more.select(*table.columns))
+    paths = [str(tmp_path / name) for name in ("sun", "moon", "repairs")]
+    positions.create_sun_table(rows["sun"], paths[0])
+    jobs.create_moon_table(rows["moon"], paths[1])
+    replace = positions._replace_table
+    monkeypatch.setattr(positions, "_replace_table", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+    with pytest.raises(OSError, match="stopped"):
+        positions.quarantine_misplaced_positions(spark, sites, *paths)
+    monkeypatch.setattr(positions, "_replace_table", replace)
+    found = positions.quarantine_misplaced_positions(spark, sites, *paths).collect()
+    assert Counter((r.body, r.site_id) for r in found) == {("sun", 1): 24, ("moon", 1): 24}
+    assert min(r.error_degrees for r in found) > 5
+    assert positions.read_sun_table(spark, paths[0]).count() == positions.read_moon_table(spark, paths[1]).count() == 24 + 5
+    assert positions.quarantine_misplaced_positions(spark, sites, *paths).count() == 0
+    assert positions.read_sun_table(spark, paths[0]).count() == 24 + 5
+
+
+def test_all_positions_misplaced(spark, sites, tmp_path):
+    paths = [str(tmp_path / name) for name in ("sun", "moon", "repairs")]
+    positions.create_sun_table(spark.createDataFrame([(1, START, 0.0, 90.0)], "site_id long, when_recorded timestamp, azimuth double, elevation double"), paths[0])
+    jobs.create_moon_table(spark.createDataFrame([(1, START, None, None, -1.5, 0.0, 1.0)], MOON), paths[1])
+    assert positions.quarantine_misplaced_positions(spark, sites, *paths).count() == 2
+    assert positions.read_sun_table(spark, paths[0]).count() == positions.read_moon_table(spark, paths[1]).count() == 0
