@@ -126,6 +126,16 @@ def test_batched_backfill_after_a_stop(raw, sites, moon_path, tmp_path, monkeypa
         assert rows(found) == [(1, 7), (2, 7), (3, 7), (4, 2)]
 
 
+def test_batched_backfill_computes_positions_once(raw, sites, moon_path, tmp_path, monkeypatch):
+    grid = str(tmp_path / "grid")
+    jobs.refresh_grid(raw, grid)
+    compute, computed = jobs.backfill_rows, []
+    monkeypatch.setattr(jobs, "backfill_rows", lambda buckets, sites: computed.append(1) or compute(buckets, sites))
+    found = jobs.moon_backfill_in_batches(raw, sites, moon_path, grid, 5)
+    assert rows(found.groupBy("round").count()) == [(1, 5), (2, 5), (3, 5), (4, 5), (5, 3)]
+    assert len(computed) == 1
+
+
 def test_export_bounds(spark, raw, tmp_path):
     grid = str(tmp_path / "grid")
     jobs.refresh_grid(raw, grid)
