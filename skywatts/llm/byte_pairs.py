@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 import unicodedata
 from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import chain
+from itertools import accumulate, chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ from skywatts.llm.words import short_batches
 
 #: How the pre-tokenizer splits a text: contractions, letters, digits, other signs, white space.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The same for ASCII texts, for which the standard engine with plain ranges is faster.
+ASCII_WORD = re.compile(r" ?(?:[A-Za-z]+|[0-9]+)|'(?:s|t|re|ve|m|ll|d)| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 NEVER = np.int64(1) << 40
 #: Words whose tokens a task remembers; it starts afresh beyond that.
 REMEMBERED = 300_000
@@ -168,8 +172,10 @@ class Vocabulary:
     def split(self, text: str) -> list[str]:
         """The words of a text; a special token's text is a word of its own."""
         parts = self._special_texts.split(text) if self._special_texts else [text]
+        if text.isascii():
+            cut = ASCII_WORD.findall
         # Engines differ in which code points of newer Unicode versions are letters; the library decides.
-        if not text.isascii() and any(unicodedata.category(c) == "Cn" for c in set(text)):
+        elif any(unicodedata.category(c) == "Cn" for c in set(text)):
             cut = lambda part: [part[a:b] for _, (a, b) in self._library.pre_tokenizer.pre_tokenize_str(part)]
         else:
             cut = WORD.findall
@@ -191,25 +197,26 @@ class _Memory:
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[str, int] = {}
+        #: Each word's number; looking up a new word gives it the next one.
+        self.known: defaultdict[str, int] = defaultdict(count().__next__)
         self.tokens, self.ends = array("i"), array("q", [0])
-        for text, token in self.vocabulary.special.items():
-            self.add(text, [token])
+        for text in self.vocabulary.special:
+            self.known[text]
+        self.add([[token] for token in self.vocabulary.special.values()])
 
-    def add(self, word: str, tokens: list[int]) -> None:
-        self.known[word] = len(self.known)
-        self.tokens.extend(tokens)
-        self.ends.append(len(self.tokens))
+    def add(self, tokens: list[list[int]]) -> None:
+        """Remember the tokens of the next words."""
+        self.tokens.extend(chain.from_iterable(tokens))
+        self.ends.extend(accumulate(map(len, tokens), initial=self.ends.pop()))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of these texts one after another, and the end of each text."""
         if len(self.known) > REMEMBERED:
             self.clear()
         split = [self.vocabulary.split(text) for text in texts]
-        new = list(set().union(*split) - self.known.keys())
-        for word, tokens in zip(new, self.vocabulary.encode_words(new), strict=True):
-            self.add(word, tokens)
-        which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64)
+        which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, sum(map(len, split)))
+        new = list(islice(reversed(self.known), len(self.known) - len(self.ends) + 1))
+        self.add(self.vocabulary.encode_words(new[::-1]))
         ids, stops = gathered(np.array(self.tokens, np.int32), np.array(self.ends), which)
         ends = np.append(0, stops)[np.cumsum([len(words) for words in split], dtype=np.int64)]
         return ids, ends

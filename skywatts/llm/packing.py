@@ -38,9 +38,13 @@ class LibraryVocabulary(Vocabulary):
     """A vocabulary whose new words are encoded by the model of the ``tokenizers`` library."""
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
+        if not words:
+            return []
         signs = {byte: sign for sign, byte in _byte_signs().items()}
         tokenize = self._library.model.tokenize
-        return [[token.id for token in tokenize(word.encode().decode("latin-1").translate(signs))] for word in words]
+        # Byte 255 is in no UTF-8 text, so all words are translated at once with it between them.
+        written = b"\xff".join(map(str.encode, words)).decode("latin-1").translate(signs).split(signs[255])
+        return [[token.id for token in tokenize(word)] for word in written]
 
     @cached_property
     def memory(self) -> _Memory:

@@ -4,7 +4,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from skywatts.llm.byte_pairs import Vocabulary, decoder, encoder, round_trip
+from skywatts.llm.byte_pairs import ASCII_WORD, WORD, Vocabulary, _Memory, decoder, encoder, round_trip
 
 
 @pytest.fixture(scope="module")
@@ -41,5 +41,24 @@ def test_speculation_equals_merging(path):
     assert 0 < sum(a != b for a, b in zip(merged, proposed, strict=True)) < len(words)
 
 
+def test_ascii_words_equal_those_of_all_texts():
+    rng, signs = random.Random(4), [*map(chr, range(128)), *"''''", *"stremvldSTR", *" \n\t\r", *"09"]
+    for _ in range(5000):
+        text = "".join(rng.choices(signs, k=40))
+        assert ASCII_WORD.findall(text) == WORD.findall(text)
+
+
+def test_each_word_is_encoded_once(path, monkeypatch):
+    vocabulary, encoded = Vocabulary(path), []
+    encode = vocabulary.encode_words
+    monkeypatch.setattr(vocabulary, "encode_words", lambda words: encoded.extend(words) or encode(words))
+    memory, library = _Memory(vocabulary), Tokenizer.from_file(path)
+    for texts in (["a cat, a dog", "", "the cat"], ["a dog<|endoftext|> naïve"], []):
+        ids, ends = memory.encode(texts)
+        assert ids.tolist() == [i for text in texts for i in library.encode(text, add_special_tokens=False).ids]
+        assert len(ends) == len(texts) and (not texts or ends[-1] == len(ids))
+    assert sorted(encoded) == sorted({"a", " cat", ",", " a", " dog", "the", " naïve"})
+
+
 def test_no_documents(spark, no_documents, path):
     assert no_documents.select(decoder(spark, path)(encoder(spark, path)("text"))).collect() == []
