@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -61,6 +62,53 @@ def test_probabilities_sum_to_one_and_do_not_depend_on_neighbours():
     assert np.exp(model.log_likelihood(start, np.arange(9))).sum() == pytest.approx(1, abs=1e-3)
 
 
+def noisy_model(symbols, spread):
+    model = Model(np.arange(1, symbols + 1))
+    model.load(model.flat() + np.random.default_rng(1).normal(0, spread, model.flat().shape).astype(np.float32))
+    return model
+
+
+def test_gradients_are_slopes_of_the_likelihood():
+    model, lanes = noisy_model(9, 0.3), 5
+    window = np.random.default_rng(2).integers(0, 9, (12, lanes))
+    symbols = window.T.ravel()
+    first = np.unique([0, *np.flatnonzero(symbols == END) + 1, *range(0, len(symbols) + 1, len(window))])
+    _, gradients = model._gradient(np.zeros((model.carry.shape[0], lanes), np.float32), window)
+    assert set(gradients) == set(Model.NAMES)
+    for name, (rows, gradient) in gradients.items():
+        weights = getattr(model, name)
+        whole = np.zeros_like(weights)
+        whole[rows] = gradient
+        length = np.sqrt((whole**2).sum())
+        losses = []
+        for way in (0.01, -0.01):
+            setattr(model, name, weights + np.float32(way) * whole / length)
+            losses.append(-model.score(symbols, first).sum() / lanes)
+        setattr(model, name, weights)
+        assert (losses[0] - losses[1]) / 0.02 == pytest.approx(length, rel=1e-2)
+
+
+def test_large_weights_leave_probabilities_finite():
+    model = noisy_model(9, 100)
+    state = np.full((9, model.carry.shape[0]), 0.9, np.float32)
+    found = model.log_likelihood(state, np.arange(9))
+    logits = state[0].astype(float) @ model.classes[:-1] + model.classes[-1]
+    inner = np.einsum("s,csp->cp", state[0].astype(float), model.places[:, :-1]) + model.places[:, -1]
+    share = lambda x: x - x.max(axis=-1, keepdims=True) - np.log(np.exp(x - x.max(axis=-1, keepdims=True)).sum(axis=-1, keepdims=True))
+    assert found == pytest.approx((share(logits)[:, None] + share(inner)).ravel(), rel=1e-3, abs=1e-2)
+
+
+def test_no_table_holds_the_probabilities_of_all_symbols():
+    """Such a table leaves the cache, and each step over it waits for memory."""
+    model, x = Model(np.ones(10_000)), np.arange(30_000) % 10_000
+    states = np.zeros((len(x), model.carry.shape[0]), np.float32)
+    tracemalloc.start()
+    model.log_likelihood(states, x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < len(x) * model.width * states.itemsize
+
+
 def test_frequent_words_are_told_apart_beyond_the_smallest_vocabulary(spark, monkeypatch):
     """In these made-up texts the second half of a pair follows from the first."""
     monkeypatch.setattr(language_model, "VOCABULARY", 4)
